@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.operators import weekly
+from stridelake.operators import advice, weekly
 from stridelake.sources.tables import Tables
 
 
@@ -16,3 +16,31 @@ def _weekly(t: Tables) -> DataFrame:
 def run_weekly_summary(spark: SparkSession, root: str) -> DataFrame:
     """Ten fused weekly metrics per user, gap weeks filled."""
     return _weekly(Tables(spark, root))
+
+
+def run_latest_week_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered advice rules on every user's newest week; ``no_data`` for the rest."""
+    t = Tables(spark, root)
+    return advice.recommendations(_weekly(t), t.users)
+
+
+def run_report_severity(spark: SparkSession, root: str) -> DataFrame:
+    """Warning / positive / plain classification of each user's advice block."""
+    t = Tables(spark, root)
+    return advice.severity(advice.recommendations(_weekly(t), t.users))
+
+
+def run_kpi_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Four headline cards from each user's newest week."""
+    return advice.kpi_cards(_weekly(Tables(spark, root)))
+
+
+def run_user_weekly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Week-over-week change of steps and workouts per user."""
+    return advice.weekly_trend(_weekly(Tables(spark, root)))
+
+
+def run_goal_cohort_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly averages of the fused metrics per goal cohort."""
+    t = Tables(spark, root)
+    return advice.goal_cohort_weekly(_weekly(t), t.users)

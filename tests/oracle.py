@@ -19,7 +19,7 @@ def duck(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -30,7 +30,10 @@ def _norm(v):
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return [_norm(x) for x in v.tolist()]
+        v = v.tolist()
+        return [_norm(x) for x in v] if isinstance(v, list) else _norm(v)
+    if hasattr(v, "asDict"):
+        return {k: _norm(x) for k, x in v.asDict().items()}
     if isinstance(v, (list, tuple)):
         return [_norm(x) for x in v]
     if isinstance(v, dict):
