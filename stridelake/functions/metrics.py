@@ -81,8 +81,9 @@ def step_calories(steps) -> Column:
 
 def fat_from_macros(calories, protein_g, carbs_g) -> Column:
     """Fat grams implied by the other macros: ``max(0, trunc((kcal - 4p - 4c) / 9))``."""
-    rest = (_c(calories) - 4 * _c(protein_g) - 4 * _c(carbs_g)) / 9.0
-    return F.greatest(F.lit(0), rest.cast("bigint")).cast("int")
+    rest = ((_c(calories) - 4 * _c(protein_g) - 4 * _c(carbs_g)) / 9.0).cast("bigint")
+    # greatest() skips nulls, so guard explicitly: any missing input gives null.
+    return F.when(rest.isNotNull(), F.greatest(F.lit(0), rest)).cast("int")
 
 
 def clamp(x, lo=None, hi=None) -> Column:
