@@ -45,3 +45,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if configured:
         return configured
     return spark.sparkContext.getCheckpointDir()
+
+
+def scratch_location(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's intermediate tables and stream checkpoints.
+
+    It lives under the shared checkpoint folder the cluster names
+    (``spark.checkpoint.dir``); only when that is unset does it fall back to the
+    SQL warehouse location.
+    """
+    import os
+    import uuid
+
+    base = checkpoint_dir(spark) or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
+    return os.path.join(base, "stridelake", f"{name}-{uuid.uuid4().hex}")
