@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.operators import advice, weekly
+import os
+
+from stridelake.operators import advice, report, weekly
+from stridelake.session import scratch_location
 from stridelake.sources.tables import Tables
 
 
@@ -44,3 +47,18 @@ def run_goal_cohort_weekly(spark: SparkSession, root: str) -> DataFrame:
     """Weekly averages of the fused metrics per goal cohort."""
     t = Tables(spark, root)
     return advice.goal_cohort_weekly(_weekly(t), t.users)
+
+
+def weekly_reports_job(spark: SparkSession, root: str, output_dir: str) -> DataFrame:
+    """Render every user's page and write the files; returns the written manifest."""
+    t = Tables(spark, root)
+    w = _weekly(t)
+    pages = report.render_reports(w, advice.recommendations(w, t.users))
+    manifest = os.path.join(output_dir, "_manifest")
+    report.write_report_files(pages, output_dir).write.mode("overwrite").parquet(manifest)
+    return spark.read.parquet(manifest)
+
+
+def run_weekly_reports(spark: SparkSession, root: str) -> DataFrame:
+    """One HTML report file per user, written to a fresh run folder; the manifest of files."""
+    return weekly_reports_job(spark, root, os.path.join(scratch_location(spark, "reports"), "html"))
