@@ -70,3 +70,24 @@ def standardize_job(spark: SparkSession, root: str, stats_path: str) -> DataFram
     agent.save_scaler(stats, stats_path)
     saved = spark.read.parquet(stats_path)
     return agent.standardize(f, saved).select("user_id", "step", *[f"z_{c}" for c in agent.FEATURES])
+
+
+def run_train_workout_policy(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the adjustment policy from logged features, actions and rewards (episodes of
+    100 steps, discount 0.995); the policy's coefficient table."""
+    from stridelake.operators import policy
+    t = Tables(spark, root)
+    f = agent.observations(features(t))
+    s = agent.rewards(f, agent.latest_actions(t.plan_updates))
+    fitted = policy.train_policy(policy.training_rows(f, s, gamma=0.995))
+    return fitted.to_frame(spark)
+
+
+def score_and_publish(spark: SparkSession, root: str, policy_table: DataFrame, stream_location: str) -> DataFrame:
+    """Score every observation with a stored policy and append the actions as envelopes."""
+    from stridelake.operators import policy
+    from stridelake.sources.envelopes import append_envelopes
+    obs = agent.observations(features(Tables(spark, root)))
+    actions = policy.score_policy(obs, policy.LinearPolicy.from_frame(policy_table))
+    append_envelopes(policy.action_envelopes(actions), stream_location)
+    return actions.select("user_id", "step", *policy.ACTIONS)
