@@ -100,3 +100,16 @@ def clamp(x, lo=None, hi=None) -> Column:
 def seconds_between(start, end) -> Column:
     """Exact seconds from ``start`` to ``end`` (negative when end is earlier)."""
     return (F.unix_micros(_c(end)) - F.unix_micros(_c(start))) / 1_000_000.0
+
+
+# Clock time of each meal slot, and of the end of a day.
+MEAL_SLOTS = {"breakfast": "08:00", "lunch": "13:00", "snack": "16:30", "dinner": "19:30"}
+DAY_END = "23:59"
+
+
+def slot_time(day, slot) -> Column:
+    """Timestamp of a meal slot on a date (``day_end`` gives 23:59); unknown slot gives null."""
+    slots = dict(MEAL_SLOTS, day_end=DAY_END)
+    clock = F.try_element_at(F.create_map(*[x for k, v in slots.items() for x in (F.lit(k), F.lit(v))]),
+                             F.lower(F.trim(_c(slot))))
+    return F.try_to_timestamp(F.concat(as_date(day).cast("string"), F.lit(" "), clock), F.lit("yyyy-MM-dd HH:mm"))

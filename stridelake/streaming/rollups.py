@@ -142,3 +142,42 @@ def read_features(spark: SparkSession, root: str) -> DataFrame:
         schema = T.StructType([T.StructField(c, T.StringType()) for c in FEATURE_COLUMNS])
         return spark.createDataFrame([], schema)
     return spark.read.parquet(os.path.join(loc, f"v={version:012d}"))
+
+
+class DailyCap:
+    """foreachBatch sink keeping the ``n`` earliest entries per key and UTC day.
+
+    The kept rows of earlier batches are merged with the new ones and re-ranked,
+    so the final table is the same whatever order or split batches arrive in.
+    """
+
+    def __init__(self, location: str, ts_col: str, n: int, keys: tuple[str, ...], record_key: str):
+        self.location, self.ts_col, self.n, self.keys, self.record_key = location, ts_col, n, keys, record_key
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        from stridelake.functions.ids import first_delivery
+        from stridelake.operators.daily import daily_cap
+        spark = batch.sparkSession
+        rows = batch.drop("day", "arrival_rank") if "arrival_rank" in batch.columns else batch
+        current = snapshots.read_snapshot(spark, self.location, self._schema(rows), before=batch_id)
+        both = current.drop("day", "arrival_rank").unionByName(rows)
+        kept = daily_cap(first_delivery(both, self.record_key), self.ts_col, self.n, self.keys)
+        snapshots.write_snapshot(kept, self.location, batch_id)
+
+    def _schema(self, rows: DataFrame) -> T.StructType:
+        return T.StructType(list(rows.schema.fields) + [T.StructField("day", T.DateType()),
+                                                        T.StructField("arrival_rank", T.IntegerType())])
+
+
+def start_daily_cap(spark: SparkSession, source: str, schema: T.StructType, target: str, checkpoint: str,
+                    ts_col: str = "log_ts", n: int = 3, keys: tuple[str, ...] = ("user_id",),
+                    record_key: str = "log_id", path_glob: str | None = None, trigger: dict | None = None,
+                    max_files_per_trigger: int | None = None, watermark: str = "7 days"):
+    """Stream a log table through the daily cap (three meals per user and day by default)."""
+    ev = fact_stream(spark, source, schema, path_glob, max_files_per_trigger)
+    deduped = (ev.withColumn("_arrival", arrival_time()).withWatermark("_arrival", watermark)
+               .dropDuplicates(["entry_id", "_arrival"]).drop("_arrival"))
+    return (deduped.writeStream.foreachBatch(DailyCap(target, ts_col, n, keys, record_key))
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "60 seconds"}))
+            .start())

@@ -59,3 +59,29 @@ def test_feature_stream_equals_batch_in_batches(spark, scratch_dir):
     want = agent.step_features(t.fitness_events, t.feedback_events, t.sleep_sessions) \
         .select(*rollups.FEATURE_COLUMNS)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_daily_meal_cap_stream_equals_batch(spark, scratch_dir):
+    from stridelake.operators.daily import daily_meal_cap
+    logs = Tables(spark, sf_dir("0.01")).nutrition_logs
+    src = os.path.join(scratch_dir, "src")
+    _split(spark, logs, src, parts=3)
+    target = os.path.join(scratch_dir, "cap")
+    rollups.drain(rollups.start_daily_cap(spark, src, logs.schema, target, os.path.join(scratch_dir, "ck"),
+                                          trigger={"availableNow": True}, max_files_per_trigger=1))
+    version = snapshots.latest_version(spark, target)
+    got = spark.read.parquet(os.path.join(target, f"v={version:012d}"))
+    want = daily_meal_cap(logs)
+    cols = want.columns
+    assert sorted(got.select(*cols).collect()) == sorted(want.collect())
+
+
+def test_slot_time_and_merge_streams(spark):
+    from stridelake.functions.metrics import slot_time
+    from stridelake.sources.envelopes import merge_streams
+    r = spark.range(1).select(slot_time(F.lit("2026-03-02"), F.lit(" Snack ")).alias("s"),
+                              slot_time(F.lit("2026-03-02"), F.lit("day_end")).alias("e"),
+                              slot_time(F.lit("2026-03-02"), F.lit("brunch")).alias("x")).first()
+    assert (str(r.s), str(r.e), r.x) == ("2026-03-02 16:30:00", "2026-03-02 23:59:00", None)
+    a = spark.createDataFrame([("s1", "1-0", {"k": "v"})], "stream string, entry_id string, fields map<string,string>")
+    assert merge_streams(a, a).count() == 2
