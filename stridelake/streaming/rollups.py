@@ -63,6 +63,8 @@ class MergeByKey:
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
+        if updates.isEmpty():
+            return
         current = snapshots.read_snapshot(spark, self.location, self.schema, before=batch_id)
         upd = updates.select(*self.schema.fieldNames())
         merged = current.join(upd.select(*self.keys), self.keys, "left_anti").unionByName(upd)
@@ -108,6 +110,8 @@ class FeatureRefresh:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if batch.isEmpty():
+            return
         events_dir = os.path.join(self.root, "events")
         batch.write.mode("overwrite").parquet(os.path.join(events_dir, f"batch={int(batch_id):012d}"))
         touched = batch.select("user_id").distinct()
@@ -158,6 +162,8 @@ class DailyCap:
         from stridelake.functions.ids import first_delivery
         from stridelake.operators.daily import daily_cap
         spark = batch.sparkSession
+        if batch.isEmpty():
+            return
         rows = batch.drop("day", "arrival_rank") if "arrival_rank" in batch.columns else batch
         current = snapshots.read_snapshot(spark, self.location, self._schema(rows), before=batch_id)
         both = current.drop("day", "arrival_rank").unionByName(rows)
