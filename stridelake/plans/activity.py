@@ -92,3 +92,15 @@ def run_sample_active_events(spark: SparkSession, root: str) -> DataFrame:
     """A seeded quarter of the non-rest events."""
     return sampling.sample_active(Tables(spark, root).fitness_events, 0.25, seed=42) \
         .select("event_id", "user_id", "activity_type", "event_ts")
+
+
+def run_weekly_activity_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes and share of active time per activity, per user and week."""
+    from stridelake.operators import trends
+    return trends.weekly_activity_mix(Tables(spark, root).fitness_events)
+
+
+def run_weekly_sleep_regularity(spark: SparkSession, root: str) -> DataFrame:
+    """Nights, mean hours and bedtime spread per user and week."""
+    from stridelake.operators import trends
+    return trends.weekly_sleep_regularity(Tables(spark, root).sleep_sessions)
