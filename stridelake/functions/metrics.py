@@ -113,3 +113,15 @@ def slot_time(day, slot) -> Column:
     clock = F.try_element_at(F.create_map(*[x for k, v in slots.items() for x in (F.lit(k), F.lit(v))]),
                              F.lower(F.trim(_c(slot))))
     return F.try_to_timestamp(F.concat(as_date(day).cast("string"), F.lit(" "), clock), F.lit("yyyy-MM-dd HH:mm"))
+
+
+def step_metrics(events):
+    """Per-event step figures: distance (0.78 m a step, 2 dp), calories (0.04 kcal a
+    step, 3 dp), cadence in steps a minute, and the sedentary flag (activity ``rest``)."""
+    act = clean_activity("activity_type")
+    return events.withColumns({
+        "step_distance_m": step_distance_m("step_increment"),
+        "step_calories": step_calories("step_increment"),
+        "cadence_spm": F.when(F.col("duration_s") > 0, F.col("step_increment") * 60.0 / F.col("duration_s")),
+        "sedentary": F.when(act.isNotNull(), act == "rest"),
+    })

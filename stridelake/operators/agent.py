@@ -182,6 +182,11 @@ def save_scaler(stats: DataFrame, path: str) -> None:
     stats.coalesce(1).write.mode("overwrite").parquet(path)
 
 
+def load_scaler(spark, path: str) -> DataFrame:
+    """Statistics saved by :func:`save_scaler`."""
+    return spark.read.parquet(path)
+
+
 def discounted_returns(scored: DataFrame, gamma: float = 0.995) -> DataFrame:
     """Discounted reward-to-go within each episode: ``G_t = r_t + gamma * G_{t+1}``.
 

@@ -86,6 +86,9 @@ def daily_meal_cap(nutrition: DataFrame, n: int = 3) -> DataFrame:
 def last_n_events(fitness: DataFrame, n: int = 30, keys: tuple[str, ...] = ("user_id",)) -> DataFrame:
     """Newest ``n`` events per key, newest first (partial top-n before the shuffle)."""
     ev = first_delivery(fitness, "event_id").where(F.col("event_ts").isNotNull())
+    if not keys:
+        # Global newest n: a top-n (per-partition top n, one merge), then rank the n rows.
+        ev = ev.orderBy(F.col("event_ts").desc(), F.col("event_id").desc()).limit(n)
     w = Window.partitionBy(*keys).orderBy(F.col("event_ts").desc(), F.col("event_id").desc())
     return ev.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n).select(
         *keys, F.col("rank").cast("int"), "event_id", "event_ts", "activity_type", "heart_rate_bpm",

@@ -108,6 +108,84 @@ def fill_week_gaps(weekly: DataFrame) -> DataFrame:
     return y.select(*out)
 
 
+_AGGS = {"sum": F.sum, "mean": F.avg, "avg": F.avg, "count": F.count, "min": F.min, "max": F.max}
+
+
+def resample_by_week(df: DataFrame, ts_col: str, aggs: dict[str, str],
+                     keys: tuple[str, ...] = ("user_id",)) -> DataFrame:
+    """Monday-to-Sunday buckets labelled by their Monday, with one aggregate per
+    column (``{"steps": "sum", "hr": "mean", "event_id": "count"}``); rows with a
+    null time are skipped; empty in, empty out (with the schema kept)."""
+    exprs = [_AGGS[how](F.col(c)).alias(c) for c, how in aggs.items()]
+    return df.where(F.col(ts_col).isNotNull()).groupBy(*keys, week_start(ts_col).alias("week_start")).agg(*exprs)
+
+
+def fill_gaps_one_stream(weekly: DataFrame, zero_cols: list[str], keys: tuple[str, ...] = ("user_id",)) -> DataFrame:
+    """Add the empty weeks between each key's first and last week: ``zero_cols``
+    (sums, counts) become 0, every other metric stays null."""
+    w = Window.partitionBy(*keys).orderBy("week_start")
+    nxt = F.col("_next")
+    gaps = F.when(nxt > F.date_add("week_start", 7),
+                  F.sequence(F.date_add("week_start", 7), F.date_sub(nxt, 7), F.expr("INTERVAL 7 DAYS"))) \
+        .otherwise(F.array().cast("array<date>"))
+    x = weekly.select("*", F.lead("week_start").over(w).alias("_next")) \
+        .select("*", F.posexplode(F.concat(F.array("week_start"), gaps)).alias("_pos", "_week"))
+    metrics = [c for c in weekly.columns if c not in (*keys, "week_start")]
+    out = [*[F.col(k) for k in keys], F.col("_week").alias("week_start")]
+    for m in metrics:
+        filled = F.when(F.col("_pos") == 0, F.col(m))
+        if m in zero_cols:
+            filled = F.coalesce(filled, F.lit(0))
+        out.append(filled.cast(weekly.schema[m].dataType).alias(m))
+    return x.select(*out)
+
+
+def weekly_activity(fitness: DataFrame) -> DataFrame:
+    """Per user and week of ``event_ts``: steps (sum), mean duration and heart rate, workouts."""
+    w = resample_by_week(first_delivery(fitness, "event_id"), "event_ts",
+                         {"step_increment": "sum", "duration_s": "mean", "heart_rate_bpm": "mean",
+                          "event_id": "count"})
+    return w.select("user_id", "week_start", F.col("step_increment").cast("bigint").alias("step_increment"),
+                    F.col("duration_s").alias("avg_duration_s"), F.col("heart_rate_bpm").alias("avg_hr"),
+                    F.col("event_id").cast("bigint").alias("workout_count"))
+
+
+def weekly_sleep(sleep: DataFrame, quality_scale: float = 100.0) -> DataFrame:
+    """Per user and week of the night's **end**: mean quality (scaled to 0-1) and sessions."""
+    w = resample_by_week(first_delivery(sleep, "session_id"), "end_ts", {"quality": "mean", "session_id": "count"})
+    return w.select("user_id", "week_start", (F.col("quality") / quality_scale).alias("avg_sleep_quality"),
+                    F.col("session_id").cast("bigint").alias("sleep_sessions"))
+
+
+def weekly_nutrition(nutrition: DataFrame) -> DataFrame:
+    """Per user and week of ``log_ts``: calories (sum) and meals logged."""
+    w = resample_by_week(first_delivery(nutrition, "log_id"), "log_ts", {"calories": "sum", "log_id": "count"})
+    return w.select("user_id", "week_start", F.col("calories").cast("bigint").alias("calories"),
+                    F.col("log_id").cast("bigint").alias("meals_logged"))
+
+
+def weekly_feedback(feedback: DataFrame) -> DataFrame:
+    """Per user and week of ``event_ts``: mean energy and exertion."""
+    w = resample_by_week(first_delivery(feedback, "feedback_id"), "event_ts",
+                         {"energy": "mean", "perceived_exertion": "mean"})
+    return w.select("user_id", "week_start", F.col("energy").alias("avg_energy"),
+                    F.col("perceived_exertion").alias("avg_exertion"))
+
+
+def week_spine(*weekly: DataFrame, keys: tuple[str, ...] = ("user_id",)) -> DataFrame:
+    """Distinct union of the week keys of several weekly tables."""
+    out = None
+    for w in weekly:
+        k = w.select(*keys, "week_start")
+        out = k if out is None else out.unionByName(k)
+    return out.distinct()
+
+
+def fill_metrics(weekly: DataFrame) -> DataFrame:
+    """Every missing weekly metric becomes 0, means included."""
+    return weekly.na.fill(0)
+
+
 def weekly_summary(fitness: DataFrame, sleep: DataFrame, nutrition: DataFrame,
                    feedback: DataFrame, quality_scale: float = 100.0) -> DataFrame:
     """Ten weekly metrics per user with gap weeks filled and every missing value 0.
