@@ -19,19 +19,30 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(root, f"{name}.{fmt}")
 
 
+# Schemas already inferred in this process, by (format, path): input tables are
+# read-only, so later scans skip the footer read.
+_SCHEMAS: dict[tuple[str, str], object] = {}
+
+
 def read_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet",
                where: Column | str | None = None, schema=None,
-               options: dict[str, str] | None = None) -> DataFrame:
+               options: dict[str, str] | None = None, reuse_schema: bool = True) -> DataFrame:
     """Scan one stored table, optionally filtered; drops a storage ``_id`` column.
 
     ``location`` is the root folder holding ``<name>.<fmt>``. ``fmt`` and ``options``
     pass straight to ``spark.read``, so any public connector works the same way.
+    With ``reuse_schema`` the schema inferred on first read is reused by later
+    reads of the same path in this process.
     """
     use_utc(spark)
+    path = table_path(location, name, fmt)
     reader = spark.read.format(fmt).options(**(options or {}))
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.load(table_path(location, name, fmt))
+    cached = _SCHEMAS.get((fmt, path)) if reuse_schema and schema is None else None
+    if schema is not None or cached is not None:
+        reader = reader.schema(schema if schema is not None else cached)
+    df = reader.load(path)
+    if reuse_schema and schema is None and cached is None:
+        _SCHEMAS[(fmt, path)] = df.schema
     if "_id" in df.columns:
         df = df.drop("_id")
     if where is not None:

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from stridelake.functions.time import utc_day
 from stridelake.operators import agent
+from stridelake.session import use_utc
 from stridelake.streaming import snapshots
 from stridelake.streaming.ingest import arrival_time
 
@@ -29,6 +30,7 @@ DAILY_SCHEMA = T.StructType([
 
 def fact_stream(spark: SparkSession, source: str, schema: T.StructType, path_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
+    use_utc(spark)
     reader = spark.readStream.schema(schema)
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
