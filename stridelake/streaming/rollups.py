@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stridelake.functions.time import utc_day
-from stridelake.operators import agent
 from stridelake.session import use_utc
 from stridelake.streaming import snapshots
 from stridelake.streaming.ingest import arrival_time
@@ -92,64 +91,6 @@ def drain(query) -> None:
         raise query.exception()
 
 
-FEATURE_COLUMNS = ["user_id", "step", "event_id", "avg_hr", "avg_step", "exertion", "sleep_quality",
-                   "nutrition_score", "episode", "episode_step"]
-
-
-class FeatureRefresh:
-    """foreachBatch sink for step features.
-
-    Appends the batch's first deliveries to an event store (one folder per
-    batch, overwritten on re-run), then recomputes the step features of the
-    users the batch touched, from their stored events and the signal tables, and
-    swaps those users' rows in the feature snapshot. Late or repeated rows
-    therefore never leave a stale step behind.
-    """
-
-    def __init__(self, root: str, feedback: DataFrame, sleep: DataFrame, window_size: int, max_episode_steps: int):
-        self.root, self.feedback, self.sleep = root, feedback, sleep
-        self.window_size, self.max_episode_steps = window_size, max_episode_steps
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch.isEmpty():
-            return
-        events_dir = os.path.join(self.root, "events")
-        batch.write.mode("overwrite").parquet(os.path.join(events_dir, f"batch={int(batch_id):012d}"))
-        touched = batch.select("user_id").distinct()
-        stored = spark.read.parquet(events_dir).drop("batch")
-        events = stored.join(touched, "user_id", "left_semi")
-        feats = agent.step_features(events, self.feedback.join(touched, "user_id", "left_semi"),
-                                    self.sleep.join(touched, "user_id", "left_semi"),
-                                    self.window_size, self.max_episode_steps).select(*FEATURE_COLUMNS)
-        loc = os.path.join(self.root, "features")
-        current = snapshots.read_snapshot(spark, loc, feats.schema, before=batch_id)
-        merged = current.join(touched, "user_id", "left_anti").unionByName(feats)
-        snapshots.write_snapshot(merged, loc, batch_id)
-
-
-def start_feature_stream(spark: SparkSession, source: str, schema: T.StructType, feedback: DataFrame,
-                         sleep: DataFrame, root: str, checkpoint: str, path_glob: str | None = None,
-                         trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                         watermark: str = "7 days", window_size: int = agent.WINDOW_SIZE,
-                         max_episode_steps: int = agent.MAX_EPISODE_STEPS):
-    ev = fact_stream(spark, source, schema, path_glob, max_files_per_trigger)
-    sink = FeatureRefresh(root, feedback, sleep, window_size, max_episode_steps)
-    return (first_deliveries(ev, "event_id", watermark).writeStream
-            .foreachBatch(sink).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "60 seconds"}))
-            .start())
-
-
-def read_features(spark: SparkSession, root: str) -> DataFrame:
-    loc = os.path.join(root, "features")
-    version = snapshots.latest_version(spark, loc)
-    if version is None:
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in FEATURE_COLUMNS])
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(os.path.join(loc, f"v={version:012d}"))
-
-
 class DailyCap:
     """foreachBatch sink keeping the ``n`` earliest entries per key and UTC day.
 

@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from stridelake.functions.ids import entry_order, first_delivery
@@ -7,7 +9,7 @@ from stridelake.operators import agent
 from stridelake.plans import ingest as ingest_jobs
 from stridelake.sources.tables import Tables
 from stridelake.streaming import rollups, snapshots
-from tests.conftest import sf_dir
+from tests.conftest import odd_dir, sf_dir
 
 
 def _batch_daily(fit):
@@ -24,9 +26,10 @@ def _split(spark, df, directory, parts=4):
     return sorted(os.listdir(directory))
 
 
-def test_daily_steps_stream_equals_batch(spark):
-    got = ingest_jobs.run_daily_steps_stream(spark, sf_dir("0.01"))
-    want = _batch_daily(Tables(spark, sf_dir("0.01")).fitness_events)
+@pytest.mark.parametrize("root", [sf_dir("0.01"), odd_dir()])
+def test_daily_steps_stream_equals_batch(spark, root):
+    got = ingest_jobs.run_daily_steps_stream(spark, root)
+    want = _batch_daily(Tables(spark, root).fitness_events)
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
 
 
@@ -47,18 +50,41 @@ def test_daily_steps_stream_restart(spark, scratch_dir):
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
 
 
-def test_feature_stream_equals_batch_in_batches(spark, scratch_dir):
+def test_feature_stream_equals_batch_with_restart(spark, scratch_dir):
+    """Fitness split over files, one file a batch, stopped and resumed; signals stream too."""
+    from stridelake.streaming import features
     t = Tables(spark, sf_dir("0.01"))
     src = os.path.join(scratch_dir, "src")
-    _split(spark, t.fitness_events, src, parts=3)
-    root, ck = os.path.join(scratch_dir, "feat"), os.path.join(scratch_dir, "ck")
-    rollups.drain(rollups.start_feature_stream(spark, src, t.fitness_events.schema, t.feedback_events,
-                                               t.sleep_sessions, root, ck, trigger={"availableNow": True},
-                                               max_files_per_trigger=1))
-    got = rollups.read_features(spark, root).select(*rollups.FEATURE_COLUMNS)
+    files = _split(spark, t.fitness_events, src, parts=4)
+    stage = os.path.join(scratch_dir, "stage")
+    os.makedirs(stage)
+    sig = {}
+    for name in ("feedback_events", "sleep_sessions"):
+        sig[name] = os.path.join(scratch_dir, name)
+        t.get(name).write.parquet(os.path.join(sig[name], "part=0"))
+    out, ck = os.path.join(scratch_dir, "feat"), os.path.join(scratch_dir, "ck")
+    for group in (files[:2], files[2:]):
+        for name in group:
+            os.symlink(os.path.join(src, name), os.path.join(stage, name))
+        fit = rollups.fact_stream(spark, stage, t.fitness_events.schema, max_files_per_trigger=1)
+        fb = rollups.fact_stream(spark, sig["feedback_events"], t.feedback_events.schema)
+        sl = rollups.fact_stream(spark, sig["sleep_sessions"], t.sleep_sessions.schema)
+        rollups.drain(features.start(spark, fit, fb, sl, out, ck, trigger={"availableNow": True}))
+    got = features.read_newest(spark, out)
     want = agent.step_features(t.fitness_events, t.feedback_events, t.sleep_sessions) \
-        .select(*rollups.FEATURE_COLUMNS)
-    assert sorted(got.collect()) == sorted(want.collect())
+        .select(*features.OUTPUT.fieldNames())
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_feature_state_late_event_renumbers_suffix(spark):
+    """A late event inside the buffer shifts later steps; the newest rows win."""
+    from stridelake.streaming.features import _features
+    s = {"count": 2, "hr": [100.0, 80.0], "steps": [1.0, 2.0], "ex": 4.0, "sq": None, "buffer": [
+        [10, 1, "e3", 90.0, 3.0, None, None, [1, 0]], [20, 0, "f1", None, None, 6.0, None, [2, 0]],
+        [30, 1, "e4", None, 5.0, None, None, [3, 0]]]}
+    rows = _features("u", s, 29, 100)
+    assert list(rows.step) == [3, 4] and list(rows.exertion) == [4.0, 6.0]
+    assert list(rows.avg_hr) == [90.0, 67.5]
 
 
 def test_daily_meal_cap_stream_equals_batch(spark, scratch_dir):
@@ -85,3 +111,13 @@ def test_slot_time_and_merge_streams(spark):
     assert (str(r.s), str(r.e), r.x) == ("2026-03-02 16:30:00", "2026-03-02 23:59:00", None)
     a = spark.createDataFrame([("s1", "1-0", {"k": "v"})], "stream string, entry_id string, fields map<string,string>")
     assert merge_streams(a, a).count() == 2
+
+
+@pytest.mark.parametrize("root", [sf_dir("0.01"), odd_dir()])
+def test_feature_stream_job_equals_batch(spark, root):
+    from stridelake.streaming import features
+    t = Tables(spark, root)
+    got = ingest_jobs.run_feature_stream(spark, root)
+    want = agent.step_features(t.fitness_events, t.feedback_events, t.sleep_sessions) \
+        .select(*features.OUTPUT.fieldNames())
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
