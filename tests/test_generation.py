@@ -3,7 +3,7 @@ import json
 from pyspark.sql import functions as F
 
 from stridelake.operators import generation
-from stridelake.plans import plans
+from stridelake.plans import workout_plans as plans
 from stridelake.sources.tables import Tables
 from tests.conftest import sf_dir
 
