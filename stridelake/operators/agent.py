@@ -70,13 +70,19 @@ def attach_latest_signals(fitness: DataFrame, feedback: DataFrame, sleep: DataFr
 
 
 def rolling_step_features(steps: DataFrame, window_size: int = WINDOW_SIZE,
-                          block: int = DEFAULT_BLOCK) -> DataFrame:
+                          block: int = DEFAULT_BLOCK, keep_block: bool = False) -> DataFrame:
     """Mean heart rate and steps over each step and up to ``window_size - 1``
     preceding steps of the user, a missing value counting as 0."""
     return rolling_mean(steps, "user_id", "step", {
         "avg_hr": F.coalesce(F.col("heart_rate_bpm"), F.lit(0)).cast("double"),
         "avg_step": F.coalesce(F.col("step_increment"), F.lit(0)).cast("double"),
-    }, window_size, max(block, window_size))
+    }, window_size, max(block, window_size), keep_block)
+
+
+def episode_aligned_block(block: int, window_size: int, max_episode_steps: int) -> int:
+    """A block size of whole episodes, at least ``window_size`` steps."""
+    b = max(block, window_size)
+    return -(-b // max_episode_steps) * max_episode_steps
 
 
 def assign_episodes(steps: DataFrame, max_episode_steps: int = MAX_EPISODE_STEPS) -> DataFrame:
@@ -92,16 +98,28 @@ def step_features(fitness: DataFrame, feedback: DataFrame, sleep: DataFrame,
                   block: int = DEFAULT_BLOCK) -> DataFrame:
     """Every step with its five features and its episode position."""
     s = attach_latest_signals(fitness, feedback, sleep, block=block)
-    s = rolling_step_features(s, window_size, block)
+    # Blocks hold whole episodes, so episode windows below can reuse the rolling
+    # window's (user_id, _blk) partitioning instead of shuffling again.
+    aligned = episode_aligned_block(block, window_size, max_episode_steps)
+    s = rolling_step_features(s, window_size, aligned, keep_block=True)
     return assign_episodes(s, max_episode_steps)
 
 
+def _episode_window(features: DataFrame) -> Window:
+    """Window over a user's episode: the episode itself, or the episode-aligned
+    block that holds it (callers then keep only same-episode rows)."""
+    if "_blk" in features.columns:
+        return Window.partitionBy("user_id", "_blk").orderBy("step")
+    return Window.partitionBy("user_id", "episode").orderBy("step")
+
+
 def observations(features: DataFrame, window_size: int = WINDOW_SIZE) -> DataFrame:
     """The last ``window_size`` step vectors of the episode, oldest first,
     zero-padded in front and flattened; computed in double, stored as float."""
-    w = Window.partitionBy("user_id", "episode").orderBy("step").rowsBetween(-(window_size - 1), 0)
+    w = _episode_window(features).rowsBetween(-(window_size - 1), 0)
     vec = F.array(*[F.col(c).cast("double") for c in FEATURES])
-    hist = F.collect_list(vec).over(w)
+    items = F.collect_list(F.struct(F.col("episode").alias("e"), vec.alias("v"))).over(w)
+    hist = F.transform(F.filter(items, lambda x: x["e"] == F.col("episode")), lambda x: x["v"])
     zero = F.array(*[F.lit(0.0)] * len(FEATURES))
     padded = F.concat(F.array_repeat(zero, F.lit(window_size) - F.size(hist)), hist)
     return features.withColumn("obs", F.flatten(padded).cast("array<float>"))
@@ -121,11 +139,12 @@ def rewards(features: DataFrame, actions: DataFrame, size_penalty: float = 0.5,
 
     Deltas are against the previous step of the same episode (0 at its first step).
     """
-    w = Window.partitionBy("user_id", "episode").orderBy("step")
+    w = _episode_window(features)
+    same = F.lag("episode").over(w) == F.col("episode")
     prev = features.select(
         "user_id", "step", "episode", "episode_step", "exertion", "sleep_quality",
-        F.lag("exertion", 1, 0.0).over(w).alias("prev_exertion"),
-        F.lag("sleep_quality", 1, 0.0).over(w).alias("prev_sleep_quality"))
+        F.when(same, F.lag("exertion").over(w)).otherwise(F.lit(0.0)).alias("prev_exertion"),
+        F.when(same, F.lag("sleep_quality").over(w)).otherwise(F.lit(0.0)).alias("prev_sleep_quality"))
     j = prev.join(actions, ["user_id", "step"])
     reward = (-size_penalty * F.hypot("delta_intensity", "delta_duration")
               + improvement_bonus * ((F.col("exertion") - F.col("prev_exertion"))

@@ -86,7 +86,9 @@ def carry_forward(df: DataFrame, keys, seq: str, fills: dict[str, str] | None =
     upto = Window.partitionBy(*keys, "_blk").orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
     local = d.select("*", *[F.last(c, ignorenulls=True).over(upto).alias(f"_l_{o}") for o, c in fills.items()],
                      *[F.sum(c).over(upto).alias(f"_s_{o}") for o, c in sums.items()])
-    summary = d.groupBy(*keys, "_blk").agg(
+    # Summaries come from the windowed rows, which are already partitioned by
+    # (keys, _blk): no second scan of the input and no extra shuffle.
+    summary = local.groupBy(*keys, "_blk").agg(
         *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(seq))).alias(f"_b_{o}") for o, c in fills.items()],
         *[F.sum(c).alias(f"_t_{o}") for o, c in sums.items()],
         F.count(F.lit(1)).alias("_rows"))
@@ -105,21 +107,27 @@ def carry_forward(df: DataFrame, keys, seq: str, fills: dict[str, str] | None =
 
 def with_halo(df: DataFrame, keys, seq: str, halo: int, block: int) -> DataFrame:
     """Rows tagged with their block, plus copies of each block's last ``halo``
-    rows tagged with the next block (``_halo`` true)."""
-    keys = _cols(keys)
+    rows tagged with the next block (``_halo`` true).
+
+    The copies come from one generator over each row (no union), so the input
+    plan is computed once.
+    """
     blk = block_of(seq, block)
-    own = df.withColumn("_blk", blk).withColumn("_halo", F.lit(False))
-    if halo <= 0:
-        return own
-    tail = df.where(F.pmod(F.col(seq) - 1, F.lit(block)) >= block - halo) \
-        .withColumn("_blk", blk + 1).withColumn("_halo", F.lit(True))
-    return own.unionByName(tail)
+    tags = [F.struct(blk.alias("_blk"), F.lit(False).alias("_halo"))]
+    if halo > 0:
+        in_tail = F.pmod(F.col(seq) - 1, F.lit(block)) >= block - halo
+        tags.append(F.when(in_tail, F.struct((blk + 1).alias("_blk"), F.lit(True).alias("_halo"))))
+    return df.select("*", F.inline(F.array_compact(F.array(*tags))))
 
 
 def rolling_mean(df: DataFrame, keys, seq: str, cols: dict[str, Column], window: int,
-                 block: int = DEFAULT_BLOCK) -> DataFrame:
+                 block: int = DEFAULT_BLOCK, keep_block: bool = False) -> DataFrame:
     """Mean of each expression over the row and up to ``window - 1`` preceding
-    rows of the same key (fewer at the start), ``{output: expression}``."""
+    rows of the same key (fewer at the start), ``{output: expression}``.
+
+    With ``keep_block`` the output keeps ``_blk`` and stays partitioned by
+    ``(keys, _blk)``, so later windows over the same blocks need no shuffle.
+    """
     keys = _cols(keys)
     if block < window:
         block = window
@@ -127,4 +135,5 @@ def rolling_mean(df: DataFrame, keys, seq: str, cols: dict[str, Column], window:
     h = with_halo(base, keys, seq, window - 1, block)
     frame = Window.partitionBy(*keys, "_blk").orderBy(seq).rowsBetween(-(window - 1), 0)
     rolled = h.select("*", *[F.avg(f"_v_{o}").over(frame).alias(o) for o in cols])
-    return rolled.where(~F.col("_halo")).drop("_blk", "_halo", *[f"_v_{o}" for o in cols])
+    out = rolled.where(~F.col("_halo")).drop("_halo", *[f"_v_{o}" for o in cols])
+    return out if keep_block else out.drop("_blk")
