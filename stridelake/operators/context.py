@@ -58,7 +58,8 @@ def trailing(df: DataFrame, ts_col: str, as_of, days: int, bounded: bool = False
 
 
 def activity_summary(fitness: DataFrame, as_of=DEFAULT_AS_OF, days: int = 7) -> DataFrame:
-    """Recent step average (steps over ``days`` div 7) and favourite activity per user.
+    """Recent step average (trailing ``days`` of steps, integer-divided by ``days``) and
+    favourite activity per user.
 
     Both come from one ``(user, activity)`` aggregate of the trailing events, so
     the window is scanned once.
