@@ -1,13 +1,14 @@
 """Incremental per-user rollups over the fitness stream.
 
-Both jobs deduplicate deliveries with streaming state bounded by a watermark
-on arrival time (the entry id's millis) and keep their results in versioned
-snapshots (:mod:`stridelake.streaming.snapshots`), so a stopped job resumes from
-its checkpoint and a re-run micro-batch rewrites its own version.
+Both jobs drop exact repeats with streaming state bounded by a watermark on
+arrival time (the entry id's millis) and write each micro-batch's output to a
+place named for the batch (a snapshot version or a batch folder), so a stopped
+job resumes from its checkpoint and a re-run micro-batch rewrites its own output.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,48 +39,109 @@ def fact_stream(spark: SparkSession, source: str, schema: T.StructType, path_glo
     return reader.parquet(source)
 
 
-def first_deliveries(events: DataFrame, key: str = "event_id", watermark: str = "7 days") -> DataFrame:
-    """Each record id once (its first arrival). State is kept while the arrival
-    watermark is within ``watermark`` of it; set it wider than the largest gap
-    between a record's first delivery and a re-delivery."""
-    return (events.withColumn("_arrival", arrival_time())
-            .withWatermark("_arrival", watermark)
-            .dropDuplicatesWithinWatermark([key])
-            .drop("_arrival"))
-
-
 def daily_totals(events: DataFrame) -> DataFrame:
-    """Per user and UTC day: steps, distinct events and active seconds."""
+    """Per user and UTC day: steps, distinct events and active seconds (batch form,
+    over events already reduced to one delivery each)."""
     return events.where(F.col("event_ts").isNotNull()).groupBy("user_id", utc_day("event_ts").alias("day")).agg(
         F.coalesce(F.sum("step_increment"), F.lit(0)).cast("bigint").alias("steps"),
         F.count(F.lit(1)).cast("bigint").alias("workouts"),
         F.coalesce(F.sum("duration_s"), F.lit(0)).cast("bigint").alias("active_s"))
 
 
-class MergeByKey:
-    """foreachBatch sink: updated rows replace rows with the same key in a snapshot."""
+class DailyStepDeltas:
+    """foreachBatch sink keeping daily totals exact under any delivery order.
 
-    def __init__(self, location: str, keys: list[str], schema: T.StructType):
-        self.location, self.keys, self.schema = location, keys, schema
+    Per micro-batch: the smallest-entry delivery of each event in the batch is
+    compared with the stored winner of that event (only stored arrival dates
+    within ``lookback_days`` are read, by partition pruning); where the new
+    delivery wins, it is appended to the winners store and ``+new - old``
+    contributions are appended to a per-day delta log. Totals are the delta log
+    summed per (user, day); nothing is rewritten.
+    """
 
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        if updates.isEmpty():
-            return
-        current = snapshots.read_snapshot(spark, self.location, self.schema, before=batch_id)
-        upd = updates.select(*self.schema.fieldNames())
-        merged = current.join(upd.select(*self.keys), self.keys, "left_anti").unionByName(upd)
-        snapshots.write_snapshot(merged, self.location, batch_id)
+    def __init__(self, location: str, lookback_days: int = 7):
+        self.location, self.lookback_days = location, lookback_days
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        from stridelake.functions.ids import entry_millis, entry_seq, first_delivery
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            if batch.count() == 0:
+                return
+            b = first_delivery(batch, "event_id").select(
+                "event_id", entry_millis("entry_id").alias("ms"), entry_seq("entry_id").alias("seq"),
+                "user_id", utc_day("event_ts").alias("day"),
+                F.coalesce("step_increment", F.lit(0)).cast("bigint").alias("steps"),
+                F.coalesce("duration_s", F.lit(0)).cast("bigint").alias("active_s"),
+                F.to_date(F.timestamp_millis(entry_millis("entry_id"))).alias("arrival_date"))
+            winners = os.path.join(self.location, "winners")
+            old = self._stored(spark, winners, b)
+            if old is None:
+                improved = b.withColumn("_replaces", F.lit(False))
+                replaced = None
+            else:
+                j = b.alias("n").join(old.alias("o"), "event_id", "left")
+                newer = F.col("o.ms").isNull() | (F.struct("n.ms", "n.seq") < F.struct("o.ms", "o.seq"))
+                j = j.where(newer)
+                improved = j.select("event_id", *[F.col(f"n.{c}").alias(c) for c in
+                                                  ("ms", "seq", "user_id", "day", "steps", "active_s",
+                                                   "arrival_date")])
+                replaced = j.where(F.col("o.ms").isNotNull()).select(
+                    F.col("o.user_id").alias("user_id"), F.col("o.day").alias("day"),
+                    (-F.col("o.steps")).alias("steps"), F.lit(-1).cast("bigint").alias("workouts"),
+                    (-F.col("o.active_s")).alias("active_s"))
+            improved = improved.select("event_id", "ms", "seq", "user_id", "day", "steps", "active_s",
+                                       "arrival_date").persist()
+            improved.write.mode("overwrite").partitionBy("arrival_date") \
+                .parquet(os.path.join(winners, f"batch={int(batch_id):012d}"))
+            plus = improved.select("user_id", "day", "steps", F.lit(1).cast("bigint").alias("workouts"),
+                                   "active_s")
+            deltas = plus if replaced is None else plus.unionByName(replaced)
+            deltas = deltas.where(F.col("day").isNotNull()).groupBy("user_id", "day").agg(
+                F.sum("steps").alias("steps"), F.sum("workouts").alias("workouts"),
+                F.sum("active_s").alias("active_s"))
+            deltas.write.mode("overwrite").partitionBy("day") \
+                .parquet(os.path.join(self.location, "deltas", f"batch={int(batch_id):012d}"))
+            improved.unpersist()
+        finally:
+            batch.unpersist()
+
+    def _stored(self, spark: SparkSession, winners: str, b: DataFrame) -> DataFrame | None:
+        try:
+            stored = spark.read.parquet(winners)
+        except Exception:
+            return None
+        span = b.agg(F.min("arrival_date").alias("lo"), F.max("arrival_date").alias("hi")).first()
+        lo = span.lo - dt.timedelta(days=self.lookback_days)
+        hi = span.hi + dt.timedelta(days=self.lookback_days)
+        near = stored.where((F.col("arrival_date") >= F.lit(lo)) & (F.col("arrival_date") <= F.lit(hi)))
+        mine = near.join(b.select("event_id"), "event_id", "left_semi")
+        order = F.struct("ms", "seq")
+        best = mine.groupBy("event_id").agg(F.min_by(F.struct("ms", "seq", "user_id", "day", "steps", "active_s"),
+                                                     order).alias("r"))
+        return best.select("event_id", "r.*")
+
+
+def read_daily_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Current totals: the delta log summed per (user, day); days left with no event drop out."""
+    deltas = spark.read.parquet(os.path.join(location, "deltas"))
+    totals = deltas.groupBy("user_id", "day").agg(
+        F.sum("steps").cast("bigint").alias("steps"), F.sum("workouts").cast("bigint").alias("workouts"),
+        F.sum("active_s").cast("bigint").alias("active_s"))
+    return totals.where(F.col("workouts") > 0).select(*DAILY_SCHEMA.fieldNames())
 
 
 def start_daily_steps(spark: SparkSession, source: str, schema: T.StructType, target: str, checkpoint: str,
                       path_glob: str | None = None, trigger: dict | None = None,
-                      max_files_per_trigger: int | None = None, watermark: str = "7 days"):
-    """Start the daily totals query (update mode; totals are merged per micro-batch)."""
+                      max_files_per_trigger: int | None = None, watermark: str = "7 days",
+                      lookback_days: int = 7):
+    """Start the daily totals query: exact repeats are dropped in streaming state
+    (bounded by ``watermark``), deliveries of one event are resolved by entry id."""
     ev = fact_stream(spark, source, schema, path_glob, max_files_per_trigger)
-    totals = daily_totals(first_deliveries(ev, "event_id", watermark))
-    return (totals.writeStream.outputMode("update")
-            .foreachBatch(MergeByKey(target, DAILY_KEYS, DAILY_SCHEMA))
+    repeats_dropped = (ev.withColumn("_arrival", arrival_time()).withWatermark("_arrival", watermark)
+                       .dropDuplicates(["entry_id", "_arrival"]).drop("_arrival"))
+    return (repeats_dropped.writeStream.foreachBatch(DailyStepDeltas(target, lookback_days))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "60 seconds"}))
             .start())

@@ -17,11 +17,14 @@ def _batch_daily(fit):
     return rollups.daily_totals(ev)
 
 
-def _split(spark, df, directory, parts=4):
+def _split(spark, df, directory, parts=4, reverse_within=False):
     ordered = df.withColumn("_o", F.struct(*entry_order("entry_id"))).orderBy("_o").drop("_o").collect()
     step = len(ordered) // parts + 1
     for i in range(0, len(ordered), step):
-        spark.createDataFrame(ordered[i:i + step], df.schema).coalesce(1).write.mode("overwrite") \
+        chunk = ordered[i:i + step]
+        if reverse_within:
+            chunk = chunk[::-1]
+        spark.createDataFrame(chunk, df.schema).coalesce(1).write.mode("overwrite") \
             .parquet(os.path.join(directory, f"part={i:06d}"))
     return sorted(os.listdir(directory))
 
@@ -33,10 +36,13 @@ def test_daily_steps_stream_equals_batch(spark, root):
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
 
 
-def test_daily_steps_stream_restart(spark, scratch_dir):
+@pytest.mark.parametrize("reverse", [False, True])
+def test_daily_steps_stream_restart(spark, scratch_dir, reverse):
+    """Split over files, one file a batch, stopped and resumed; also with rows reversed
+    inside each file, so a later delivery of an event is read before the first."""
     fit = Tables(spark, sf_dir("0.01")).fitness_events
     src = os.path.join(scratch_dir, "src")
-    files = _split(spark, fit, src)
+    files = _split(spark, fit, src, reverse_within=reverse)
     stage = os.path.join(scratch_dir, "stage")
     os.makedirs(stage)
     target, ck = os.path.join(scratch_dir, "daily"), os.path.join(scratch_dir, "ck")
@@ -45,7 +51,7 @@ def test_daily_steps_stream_restart(spark, scratch_dir):
             os.symlink(os.path.join(src, name), os.path.join(stage, name))
         rollups.drain(rollups.start_daily_steps(spark, stage, fit.schema, target, ck,
                                                 trigger={"availableNow": True}, max_files_per_trigger=1))
-    got = snapshots.read_snapshot(spark, target, rollups.DAILY_SCHEMA)
+    got = rollups.read_daily_totals(spark, target)
     want = _batch_daily(fit)
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
 
@@ -121,3 +127,17 @@ def test_feature_stream_job_equals_batch(spark, root):
     want = agent.step_features(t.fitness_events, t.feedback_events, t.sleep_sessions) \
         .select(*features.OUTPUT.fieldNames())
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_daily_deltas_replace_a_later_delivery(spark, scratch_dir):
+    """The first delivery (smaller entry id) read in a later batch replaces the counted one."""
+    import datetime as dt
+    cols = "event_id string, entry_id string, user_id string, step_increment int, duration_s int, event_ts timestamp"
+    later = spark.createDataFrame([("e1", "5000-0", "u", 10, 60, dt.datetime(2026, 3, 3, 9)),
+                                   ("e2", "5000-1", "u", 1, 30, dt.datetime(2026, 3, 3, 10))], cols)
+    first = spark.createDataFrame([("e1", "3000-0", "u", 7, 40, dt.datetime(2026, 3, 2, 9))], cols)
+    sink = rollups.DailyStepDeltas(scratch_dir)
+    sink(later, 0)
+    sink(first, 1)
+    got = {(str(r.day), r.steps, r.workouts, r.active_s) for r in rollups.read_daily_totals(spark, scratch_dir).collect()}
+    assert got == {("2026-03-02", 7, 1, 40), ("2026-03-03", 1, 1, 30)}
