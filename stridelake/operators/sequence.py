@@ -45,6 +45,19 @@ def _cols(keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def range_sorted(df: DataFrame, keys, order: list, partitions: int | None = None) -> DataFrame:
+    """Rows range-partitioned and sorted on ``(keys, order...)``, tagged with their
+    partition (``_part``) and position (``_pos``). Range bounds come from a sample,
+    so a key holding most rows is cut across many partitions."""
+    keys = _cols(keys)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    return (df.repartitionByRange(n, *[F.col(k) for k in keys], *order_cols)
+              .sortWithinPartitions(*[F.col(k) for k in keys], *order_cols)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id()))
+
+
 def number_rows(df: DataFrame, keys, order: list, out: str = "seq",
                 partitions: int | None = None) -> DataFrame:
     """Add a 1-based row number per ``keys`` following ``order``.
@@ -54,15 +67,8 @@ def number_rows(df: DataFrame, keys, order: list, out: str = "seq",
     positions the offsets are computed from stay fixed if a task is retried.
     """
     keys = _cols(keys)
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ensure_checkpoint_dir(df)
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    ranged = (df.repartitionByRange(n, *[F.col(k) for k in keys], *order_cols)
-                .sortWithinPartitions(*[F.col(k) for k in keys], *order_cols)
-                .withColumn("_part", F.spark_partition_id())
-                .withColumn("_pos", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    ranged = range_sorted(df, keys, order, partitions).checkpoint(eager=True)
     counts = ranged.groupBy("_part", *keys).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")

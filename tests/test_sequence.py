@@ -36,3 +36,17 @@ def test_carry_forward_and_rolling_match_brute_force(spark):
                        F.avg(F.coalesce(F.col("v"), F.lit(0))).over(frame).alias("avg_v"))
     cols = ["user_id", "seq", "v_ff", "n", "avg_v"]
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+
+
+def test_hot_key_is_cut_across_partitions(spark):
+    """One user with 90% of the rows lands in many range partitions, none of them
+    much larger than an even share, and is still numbered exactly."""
+    from stridelake.operators.sequence import range_sorted
+    rows = [("hot", i, f"r{i:06d}") for i in range(9000)] + [(f"u{i % 50}", i, f"r{i:06d}") for i in range(1000)]
+    df = spark.createDataFrame(rows, "user_id string, t int, rid string")
+    parts = range_sorted(df, "user_id", ["t", "rid"], partitions=16)
+    hot_parts = parts.where("user_id = 'hot'").select("_part").distinct().count()
+    biggest = parts.groupBy("_part").count().agg(F.max("count")).first()[0]
+    assert hot_parts >= 12 and biggest < 2 * len(rows) / 16
+    got = number_rows(df, "user_id", ["t", "rid"], "seq", partitions=16).where("user_id = 'hot'")
+    assert got.agg(F.min("seq"), F.max("seq"), F.count_distinct("seq")).first() == (1, 9000, 9000)
