@@ -29,6 +29,8 @@ def test_carry_forward_and_rolling_match_brute_force(spark):
     w = Window.partitionBy("user_id").orderBy("t", "rid")
     seqd = df.withColumn("seq", F.row_number().over(w).cast("bigint")).withColumn("one", F.lit(1))
     got = carry_forward(seqd, "user_id", "seq", fills={"v_ff": "v"}, sums={"n": "one"}, block=16)
+    three = carry_forward(seqd, "user_id", "seq", fills={"v_ff": "v"}, sums={"n": "one"}, block=4, levels=3)
+    one = carry_forward(seqd, "user_id", "seq", fills={"v_ff": "v"}, sums={"n": "one"}, block=16, levels=1)
     got = rolling_mean(got, "user_id", "seq", {"avg_v": F.coalesce(F.col("v"), F.lit(0))}, window=5, block=16)
     upto = Window.partitionBy("user_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     frame = Window.partitionBy("user_id").orderBy("seq").rowsBetween(-4, 0)
@@ -36,6 +38,9 @@ def test_carry_forward_and_rolling_match_brute_force(spark):
                        F.avg(F.coalesce(F.col("v"), F.lit(0))).over(frame).alias("avg_v"))
     cols = ["user_id", "seq", "v_ff", "n", "avg_v"]
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+    plain = ["user_id", "seq", "v_ff", "n"]
+    for other in (three, one):
+        assert sorted(other.select(*plain).collect()) == sorted(want.select(*plain).collect())
 
 
 def test_hot_key_is_cut_across_partitions(spark):
