@@ -61,3 +61,43 @@ SELECT user_id, CAST(date_trunc('week', end_ts AT TIME ZONE 'UTC') AS DATE) AS w
        stddev_pop(((epoch_us(start_ts) - 43200000000) % 86400000000 + 86400000000) % 86400000000 / 60000000.0)
          AS bedtime_spread_min
 FROM s WHERE start_ts IS NOT NULL AND end_ts IS NOT NULL AND end_ts > start_ts GROUP BY ALL"""
+
+
+# Heart-rate zones as shares of maximum heart rate: name and lower bound, in order.
+HR_ZONES = [("below", 0.0), ("z1", 0.5), ("z2", 0.6), ("z3", 0.7), ("z4", 0.8), ("z5", 0.9)]
+
+
+def hr_zone_minutes_weekly(fitness: DataFrame, users: DataFrame) -> DataFrame:
+    """Minutes and events per heart-rate zone, per user and week.
+
+    The zone is the reading's share of the user's maximum heart rate: the stored
+    estimate, else ``220 - floor(days since birth / 365)`` on the event's day.
+    Readings without a heart rate or a known maximum fall in ``unknown``.
+    """
+    from stridelake.functions.metrics import max_hr
+    ev = first_delivery(fitness, "event_id").where(F.col("event_ts").isNotNull())
+    owners = users.select("user_id", "max_hr_estimate", "date_of_birth").dropDuplicates(["user_id"])
+    j = ev.join(owners, "user_id", "left")
+    limit = F.coalesce(F.col("max_hr_estimate"), max_hr(F.col("date_of_birth"), F.to_date("event_ts")))
+    share = F.col("heart_rate_bpm") / limit
+    zone = F.lit("unknown")
+    for name, lo in HR_ZONES:
+        zone = F.when(share >= lo, F.lit(name)).otherwise(zone)
+    zone = F.when(share.isNull() | (limit <= 0), F.lit("unknown")).otherwise(zone)
+    return j.groupBy("user_id", week_start("event_ts").alias("week_start"), zone.alias("zone")).agg(
+        F.count(F.lit(1)).alias("events"),
+        (F.coalesce(F.sum("duration_s"), F.lit(0)) / 60.0).alias("minutes"))
+
+
+HR_ZONE_MINUTES_WEEKLY_SQL = f"""
+WITH f AS (SELECT * FROM fitness_events {_DEDUP.format(key='event_id')}),
+j AS (SELECT f.*, coalesce(u.max_hr_estimate,
+             220 - floor(datediff('day', u.date_of_birth, CAST(f.event_ts AT TIME ZONE 'UTC' AS DATE)) / 365))
+             AS lim
+      FROM f LEFT JOIN users u USING (user_id) WHERE f.event_ts IS NOT NULL),
+z AS (SELECT *, heart_rate_bpm / lim AS share FROM j)
+SELECT user_id, CAST(date_trunc('week', event_ts AT TIME ZONE 'UTC') AS DATE) AS week_start,
+       CASE WHEN share IS NULL OR lim <= 0 THEN 'unknown' WHEN share >= 0.9 THEN 'z5' WHEN share >= 0.8 THEN 'z4'
+            WHEN share >= 0.7 THEN 'z3' WHEN share >= 0.6 THEN 'z2' WHEN share >= 0.5 THEN 'z1' ELSE 'below' END AS zone,
+       count(*) AS events, coalesce(sum(duration_s), 0) / 60.0 AS minutes
+FROM z GROUP BY ALL"""

@@ -104,3 +104,10 @@ def run_weekly_sleep_regularity(spark: SparkSession, root: str) -> DataFrame:
     """Nights, mean hours and bedtime spread per user and week."""
     from stridelake.operators import trends
     return trends.weekly_sleep_regularity(Tables(spark, root).sleep_sessions)
+
+
+def run_hr_zone_minutes_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes and events per heart-rate zone, per user and week."""
+    from stridelake.operators import trends
+    t = Tables(spark, root)
+    return trends.hr_zone_minutes_weekly(t.fitness_events, t.users)
