@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from stridelake.sources import files
 from stridelake.sources.tables import Tables

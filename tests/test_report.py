@@ -1,7 +1,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from stridelake.operators import advice, report, weekly
 from stridelake.plans import reporting

@@ -1,8 +1,6 @@
-import datetime as dt
-
 import pytest
 
-from stridelake.operators.weekly import WEEKLY_SUMMARY_SQL, weekly_summary
+from stridelake.operators.weekly import WEEKLY_SUMMARY_SQL
 from stridelake.plans.reporting import run_weekly_summary
 from tests.conftest import odd_dir, sf_dir
 from tests.oracle import assert_same, duck
