@@ -196,9 +196,9 @@ def standardize(features: DataFrame, stats: DataFrame, cols: list[str] | None =
     return j.select(*out)
 
 
-def save_scaler(stats: DataFrame, path: str) -> None:
-    """Persist the statistics for reuse at scoring time."""
-    stats.coalesce(1).write.mode("overwrite").parquet(path)
+def save_scaler(stats: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Persist the statistics for reuse at scoring time (one row)."""
+    stats.coalesce(1).write.mode(mode).parquet(path)
 
 
 def load_scaler(spark, path: str) -> DataFrame:

@@ -76,6 +76,9 @@ def generate_plans(requests: DataFrame, users: DataFrame, contexts: DataFrame, r
                    client_factory: ClientFactory | None = None) -> DataFrame:
     """Audit row for every request: prompt, raw reply, validity and an error code.
 
+    Raw replies are written to ``reply_store`` (a new location) before anything
+    reads them, so a recomputed partition never calls the model again.
+
     Unknown users get ``not_found``; failed model calls ``model_error``; replies
     go through recovery, normalization and validation (``no_response``,
     ``parse_error``, ``not_a_list``, ``invalid_item``). With no client, the
@@ -90,7 +93,7 @@ def generate_plans(requests: DataFrame, users: DataFrame, contexts: DataFrame, r
     else:
         answered = prompted.withColumn("error", F.lit(None).cast("string"))
     answered.select("plan_id", "user_id", "type", "plan_type", "time", "prompt", "response", "error") \
-        .write.mode("overwrite").parquet(reply_store)
+        .write.mode("errorifexists").parquet(reply_store)
     stored = answered.sparkSession.read.parquet(reply_store)
     parsed = parse_replies(stored.withColumnRenamed("error", "call_error"))
     ok = parsed.select("plan_id", "user_id", "plan_type", "time", "prompt", "response",

@@ -55,7 +55,7 @@ def weekly_reports_job(spark: SparkSession, root: str, output_dir: str) -> DataF
     w = _weekly(t)
     pages = report.render_reports(w, advice.recommendations(w, t.users))
     manifest = os.path.join(output_dir, "_manifest")
-    report.write_report_files(pages, output_dir).write.mode("overwrite").parquet(manifest)
+    report.write_report_files(pages, output_dir).write.mode("errorifexists").parquet(manifest)
     return spark.read.parquet(manifest)
 
 

@@ -33,9 +33,10 @@ def flatten_nested(df: DataFrame) -> DataFrame:
                        for f in df.schema.fields])
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write a CSV folder with a header; text is quoted as needed; overwrites."""
-    flatten_nested(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a CSV folder with a header; text is quoted as needed. Pass
+    ``mode="overwrite"`` to replace an earlier export at ``path``."""
+    flatten_nested(df).write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -48,9 +49,11 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
                        else F.col(f.name) for f in schema.fields])
 
 
-def export_parquet(df: DataFrame, path: str, ts_col: str = "event_ts", date_col: str = "event_date") -> None:
-    """Write Parquet partitioned by the UTC date of ``ts_col``; overwrites."""
-    df.withColumn(date_col, utc_day(ts_col)).write.mode("overwrite").partitionBy(date_col).parquet(path)
+def export_parquet(df: DataFrame, path: str, ts_col: str = "event_ts", date_col: str = "event_date",
+                   mode: str = "errorifexists") -> None:
+    """Write Parquet partitioned by the UTC date of ``ts_col``; ``mode="overwrite"``
+    replaces an earlier export."""
+    df.withColumn(date_col, utc_day(ts_col)).write.mode(mode).partitionBy(date_col).parquet(path)
 
 
 def read_parquet_export(spark: SparkSession, path: str, schema: T.StructType,
@@ -58,17 +61,20 @@ def read_parquet_export(spark: SparkSession, path: str, schema: T.StructType,
     return spark.read.parquet(path).drop(date_col).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def export_tables(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Export every table and report the rows written per table (repeats included)."""
+def export_tables(tables: dict[str, DataFrame], out_dir: str, mode: str = "errorifexists") -> DataFrame:
+    """Export every table and report the rows written per table (repeats included).
+
+    ``mode="overwrite"`` replaces the previous exports in ``out_dir``.
+    """
     spark = next(iter(tables.values())).sparkSession
     counts = []
     for name, df in tables.items():
         path = os.path.join(out_dir, name)
         if name in CSV_TABLES:
-            export_csv(df, path)
+            export_csv(df, path, mode)
             back = read_csv_export(spark, path, df.schema)
         else:
-            export_parquet(df, path)
+            export_parquet(df, path, mode=mode)
             back = read_parquet_export(spark, path, df.schema)
         counts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
     out = counts[0]

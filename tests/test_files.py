@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from stridelake.sources import files
 from stridelake.sources.tables import Tables
@@ -26,3 +27,12 @@ def test_csv_keeps_awkward_text(spark, scratch_dir):
     files.export_csv(df, f"{scratch_dir}/t")
     back = files.read_csv_export(spark, f"{scratch_dir}/t", df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_export_keeps_existing_unless_asked(spark, scratch_dir):
+    df = spark.createDataFrame([("u1", "a")], "user_id string, user_name string")
+    files.export_csv(df, f"{scratch_dir}/t")
+    with pytest.raises(Exception):
+        files.export_csv(df, f"{scratch_dir}/t")
+    files.export_csv(df.withColumn("user_name", F.lit("b")), f"{scratch_dir}/t", mode="overwrite")
+    assert files.read_csv_export(spark, f"{scratch_dir}/t", df.schema).first().user_name == "b"
