@@ -100,3 +100,13 @@ def conform_export(df: DataFrame, table: str) -> DataFrame:
         out = out.withColumn("duration_s", F.round(F.col("activity_duration_min") * 60).cast("int")) \
             .drop("activity_duration_min")
     return out
+
+
+# DuckDB statement over views named like the tables: rows written per exported table.
+EXPORT_TABLES_SQL = """
+SELECT 'users' AS table_name, count(*) AS rows FROM users
+UNION ALL SELECT 'devices', count(*) FROM devices
+UNION ALL SELECT 'sleep_sessions', count(*) FROM sleep_sessions
+UNION ALL SELECT 'nutrition_logs', count(*) FROM nutrition_logs
+UNION ALL SELECT 'feedback_events', count(*) FROM feedback_events
+UNION ALL SELECT 'fitness_events', count(*) FROM fitness_events"""

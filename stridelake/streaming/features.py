@@ -191,3 +191,14 @@ def start(spark: SparkSession, fitness: DataFrame, feedback: DataFrame, sleep: D
     return (rows.writeStream.outputMode("update").foreachBatch(NewestRows(location))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "60 seconds"})).start())
+
+
+def _feature_stream_sql() -> str:
+    from stridelake.operators.agent import STEP_FEATURES_CTES
+    return "WITH " + STEP_FEATURES_CTES + """
+SELECT user_id, step, event_id, avg_hr, avg_step, exertion, sleep_quality, nutrition_score,
+       CAST(episode AS BIGINT) AS episode, episode_step FROM feat"""
+
+
+# DuckDB statement over views named like the tables: the final step features.
+FEATURE_STREAM_SQL = _feature_stream_sql()

@@ -192,3 +192,13 @@ def start_daily_cap(spark: SparkSession, source: str, schema: T.StructType, targ
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "60 seconds"}))
             .start())
+
+
+# DuckDB statement over views named like the tables: the final daily totals.
+DAILY_STEPS_SQL = """
+WITH f AS (SELECT * FROM fitness_events QUALIFY row_number() OVER (PARTITION BY event_id
+      ORDER BY CAST(split_part(entry_id, '-', 1) AS BIGINT), CAST(split_part(entry_id, '-', 2) AS BIGINT)) = 1)
+SELECT user_id, CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day,
+       CAST(coalesce(sum(step_increment), 0) AS BIGINT) AS steps, count(*) AS workouts,
+       CAST(coalesce(sum(duration_s), 0) AS BIGINT) AS active_s
+FROM f WHERE event_ts IS NOT NULL GROUP BY ALL"""

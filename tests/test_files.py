@@ -36,3 +36,10 @@ def test_export_keeps_existing_unless_asked(spark, scratch_dir):
         files.export_csv(df, f"{scratch_dir}/t")
     files.export_csv(df.withColumn("user_name", F.lit("b")), f"{scratch_dir}/t", mode="overwrite")
     assert files.read_csv_export(spark, f"{scratch_dir}/t", df.schema).first().user_name == "b"
+
+
+def test_export_counts_match_sql(spark):
+    from stridelake.plans import ingest as ingest_jobs
+    from tests.oracle import assert_same, duck
+    assert_same(ingest_jobs.run_export_tables(spark, sf_dir("0.01")), duck(sf_dir("0.01"), files.EXPORT_TABLES_SQL),
+                key=["table_name"])

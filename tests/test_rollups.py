@@ -141,3 +141,13 @@ def test_daily_deltas_replace_a_later_delivery(spark, scratch_dir):
     sink(first, 1)
     got = {(str(r.day), r.steps, r.workouts, r.active_s) for r in rollups.read_daily_totals(spark, scratch_dir).collect()}
     assert got == {("2026-03-02", 7, 1, 40), ("2026-03-03", 1, 1, 30)}
+
+
+@pytest.mark.parametrize("root", [sf_dir("0.01"), odd_dir()])
+def test_stream_results_match_sql(spark, root):
+    from stridelake.streaming import features
+    from tests.oracle import assert_same, duck
+    assert_same(ingest_jobs.run_daily_steps_stream(spark, root), duck(root, rollups.DAILY_STEPS_SQL),
+                key=["user_id", "day"])
+    assert_same(ingest_jobs.run_feature_stream(spark, root), duck(root, features.FEATURE_STREAM_SQL),
+                key=["user_id", "step"], tol=1e-6)
