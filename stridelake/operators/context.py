@@ -77,6 +77,16 @@ def activity_summary(fitness: DataFrame, as_of=DEFAULT_AS_OF, days: int = 7) ->
     )
 
 
+def recent_steps_avg(fitness: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Seven-day step total integer-divided by 7, per user with recent events."""
+    return activity_summary(fitness, as_of).select("user_id", "recent_steps_avg")
+
+
+def favorite_activity(fitness: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Most frequent activity of the last seven days, ties to the alphabetically first."""
+    return activity_summary(fitness, as_of).select("user_id", "favorite_activity")
+
+
 def latest_feedback(feedback: DataFrame) -> DataFrame:
     """Mood, exertion and soreness of each user's single newest feedback row, any age."""
     fb = first_delivery(feedback, "feedback_id")

@@ -73,3 +73,24 @@ def test_match_and_trailing(spark):
     assert match(df, F.col("ts") > F.lit(as_of), user_id=["u1", "u2"]).count() == 1
     assert trailing(df, "ts", as_of, 7).count() == 2
     assert trailing(df, "ts", as_of, 7, bounded=True).count() == 1
+
+
+def test_context_parts_and_normalized_plans(spark):
+    from stridelake.operators.context import favorite_activity, recent_steps_avg
+    from stridelake.operators.replies import normalize_plans, use_last_duplicate_key
+    as_of = dt.datetime(2026, 4, 27)
+    rows = [("e1", "1-0", "u", "Walking ", 20, as_of - dt.timedelta(days=7)),
+            ("e2", "1-1", "u", "yoga", 1, as_of - dt.timedelta(days=1)),
+            ("e3", "1-2", "u", "walking", None, as_of - dt.timedelta(days=2))]
+    fit = spark.createDataFrame(rows, "event_id string, entry_id string, user_id string, activity_type string, "
+                                      "step_increment int, event_ts timestamp")
+    assert recent_steps_avg(fit, as_of).first().recent_steps_avg == 3
+    assert favorite_activity(fit, as_of).first().favorite_activity == "walking"
+    use_last_duplicate_key(spark)
+    replies = spark.createDataFrame(
+        [("p1", "u", "workout", '[{"day": "Day 3", "type": "x", "total_time": "30",'
+                                ' "exercises": [{"name": "a", "sets": "3", "reps": "8-12", "rest": "60s"}]}]')],
+        "plan_id string, user_id string, type string, response string")
+    item = normalize_plans(replies).first().items[0]
+    ex = item.exercises[0]
+    assert (item.day, item.total_time, item.valid, ex.sets, ex.reps, ex.rest_sec) == (3, 30, True, 3, 8, 60)
