@@ -154,10 +154,13 @@ def drain(query) -> None:
 
 
 class DailyCap:
-    """foreachBatch sink keeping the ``n`` earliest entries per key and UTC day.
+    """foreachBatch sink for an ``n``-per-key-and-day cap, exact in any arrival order.
 
-    The kept rows of earlier batches are merged with the new ones and re-ranked,
-    so the final table is the same whatever order or split batches arrive in.
+    Each micro-batch appends, to a folder named for the batch, only its rows that
+    make the top ``n`` of their key and day among themselves and the rows already
+    kept for the days the batch touches (a partition-pruned read). Rows later
+    pushed out stay stored but fall outside the cap that :func:`read_daily_cap`
+    applies, so nothing is ever rewritten.
     """
 
     def __init__(self, location: str, ts_col: str, n: int, keys: tuple[str, ...], record_key: str):
@@ -167,17 +170,34 @@ class DailyCap:
         from stridelake.functions.ids import first_delivery
         from stridelake.operators.daily import daily_cap
         spark = batch.sparkSession
-        if batch.isEmpty():
-            return
-        rows = batch.drop("day", "arrival_rank") if "arrival_rank" in batch.columns else batch
-        current = snapshots.read_snapshot(spark, self.location, self._schema(rows), before=batch_id)
-        both = current.drop("day", "arrival_rank").unionByName(rows)
-        kept = daily_cap(first_delivery(both, self.record_key), self.ts_col, self.n, self.keys)
-        snapshots.write_snapshot(kept, self.location, batch_id)
-
-    def _schema(self, rows: DataFrame) -> T.StructType:
-        return T.StructType(list(rows.schema.fields) + [T.StructField("day", T.DateType()),
-                                                        T.StructField("arrival_rank", T.IntegerType())])
+        batch = batch.persist()
+        try:
+            if batch.count() == 0:
+                return
+            rows = first_delivery(batch, self.record_key).withColumn("_new", F.lit(True))
+            both = rows
+            try:
+                stored = spark.read.parquet(self.location).where(F.col("batch") != F.lit(int(batch_id)))
+                days = rows.select(utc_day(self.ts_col).alias("day")).distinct()
+                stored = stored.join(days, "day", "left_semi").drop("day", "batch") \
+                    .select(*[F.col(c) for c in batch.columns]).withColumn("_new", F.lit(False))
+                both = stored.unionByName(rows)
+            except Exception:
+                pass
+            kept = daily_cap(first_delivery(both, self.record_key), self.ts_col, self.n, self.keys)
+            kept.where("_new").drop("_new", "arrival_rank").write.mode("overwrite").partitionBy("day") \
+                .parquet(os.path.join(self.location, f"batch={int(batch_id):012d}"))
+        finally:
+            batch.unpersist()
+
+
+def read_daily_cap(spark: SparkSession, location: str, ts_col: str = "log_ts", n: int = 3,
+                   keys: tuple[str, ...] = ("user_id",), record_key: str = "log_id") -> DataFrame:
+    """The capped table: the cap applied over every kept row."""
+    from stridelake.functions.ids import first_delivery
+    from stridelake.operators.daily import daily_cap
+    stored = spark.read.parquet(location).drop("batch", "day")
+    return daily_cap(first_delivery(stored, record_key), ts_col, n, keys)
 
 
 def start_daily_cap(spark: SparkSession, source: str, schema: T.StructType, target: str, checkpoint: str,

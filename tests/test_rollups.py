@@ -8,7 +8,7 @@ from stridelake.functions.ids import entry_order, first_delivery
 from stridelake.operators import agent
 from stridelake.plans import ingest as ingest_jobs
 from stridelake.sources.tables import Tables
-from stridelake.streaming import rollups, snapshots
+from stridelake.streaming import rollups
 from tests.conftest import odd_dir, sf_dir
 
 
@@ -97,12 +97,11 @@ def test_daily_meal_cap_stream_equals_batch(spark, scratch_dir):
     from stridelake.operators.daily import daily_meal_cap
     logs = Tables(spark, sf_dir("0.01")).nutrition_logs
     src = os.path.join(scratch_dir, "src")
-    _split(spark, logs, src, parts=3)
+    _split(spark, logs, src, parts=3, reverse_within=True)
     target = os.path.join(scratch_dir, "cap")
     rollups.drain(rollups.start_daily_cap(spark, src, logs.schema, target, os.path.join(scratch_dir, "ck"),
                                           trigger={"availableNow": True}, max_files_per_trigger=1))
-    version = snapshots.latest_version(spark, target)
-    got = spark.read.parquet(os.path.join(target, f"v={version:012d}"))
+    got = rollups.read_daily_cap(spark, target)
     want = daily_meal_cap(logs)
     cols = want.columns
     assert sorted(got.select(*cols).collect()) == sorted(want.collect())
@@ -151,3 +150,16 @@ def test_stream_results_match_sql(spark, root):
                 key=["user_id", "day"])
     assert_same(ingest_jobs.run_feature_stream(spark, root), duck(root, features.FEATURE_STREAM_SQL),
                 key=["user_id", "step"], tol=1e-6)
+
+
+def test_daily_cap_earlier_entry_in_later_batch_pushes_one_out(spark, scratch_dir):
+    import datetime as dt
+    t = dt.datetime(2026, 3, 2, 12)
+    cols = "log_id string, entry_id string, user_id string, meal_type string, calories int, log_ts timestamp"
+    first = spark.createDataFrame([(f"m{i}", f"{i}-0", "u", "lunch", 100 * i, t) for i in (5, 6, 7)], cols)
+    late = spark.createDataFrame([("m1", "1-0", "u", "breakfast", 100, t)], cols)
+    sink = rollups.DailyCap(scratch_dir, "log_ts", 3, ("user_id",), "log_id")
+    sink(first, 0)
+    sink(late, 1)
+    got = [(r.log_id, r.arrival_rank) for r in rollups.read_daily_cap(spark, scratch_dir).orderBy("arrival_rank").collect()]
+    assert got == [("m1", 1), ("m5", 2), ("m6", 3)]
