@@ -103,8 +103,11 @@ def write_report_files(reports: DataFrame, output_dir: str) -> DataFrame:
     def write(batches):
         import pandas as pd
         from pyarrow import fs as pafs
-        filesystem, base = pafs.FileSystem.from_uri(output_dir) if "://" in output_dir else \
-            (pafs.LocalFileSystem(), output_dir)
+        target = output_dir
+        if target.startswith("file:"):
+            target = "/" + target[len("file:"):].lstrip("/")
+        filesystem, base = pafs.FileSystem.from_uri(target) if "://" in target else \
+            (pafs.LocalFileSystem(), target)
         filesystem.create_dir(base, recursive=True)
         for pdf in batches:
             sizes = []

@@ -59,3 +59,9 @@ def test_report_files_written(spark, scratch_dir):
     for r in rows[:5]:
         with open(os.path.join(out, r.file_name), encoding="utf-8") as fh:
             assert len(fh.read().encode("utf-8")) == r.bytes
+
+
+def test_report_files_written_to_a_file_uri(spark, scratch_dir):
+    pages = spark.createDataFrame([("u1", "u1_weekly.html", "<p>x</p>")], "user_id string, file_name string, html string")
+    rows = report.write_report_files(pages, "file:" + os.path.join(scratch_dir, "uri")).collect()
+    assert rows[0].bytes == 8 and os.path.exists(os.path.join(scratch_dir, "uri", "u1_weekly.html"))
