@@ -21,9 +21,11 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +34,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from stridelake.functions.ids import entry_millis, entry_seq
 from stridelake.operators.agent import MAX_EPISODE_STEPS, WINDOW_SIZE
 
+# The state function runs in Python workers: ship this module's code with the
+# task instead of expecting the package to be installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 OUTPUT = T.StructType([
     T.StructField("user_id", T.StringType()), T.StructField("step", T.LongType()),
     T.StructField("event_id", T.StringType()), T.StructField("avg_hr", T.DoubleType()),
