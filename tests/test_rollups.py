@@ -163,3 +163,25 @@ def test_daily_cap_earlier_entry_in_later_batch_pushes_one_out(spark, scratch_di
     sink(late, 1)
     got = [(r.log_id, r.arrival_rank) for r in rollups.read_daily_cap(spark, scratch_dir).orderBy("arrival_rank").collect()]
     assert got == [("m1", 1), ("m5", 2), ("m6", 3)]
+
+
+def test_worker_code_ships_with_tasks(scratch_dir):
+    """Run the stateful feature stream from a folder outside the package: Python workers
+    cannot import it from disk, so its state function must travel with the task."""
+    import subprocess
+    import sys
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = f"""
+import sys
+sys.path.insert(0, {repo!r})
+from pyspark.sql import SparkSession
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "4")
+         .config("spark.checkpoint.dir", {os.path.join(scratch_dir, 'ck')!r}).getOrCreate())
+from stridelake.plans.ingest import run_feature_stream
+print("ROWS", run_feature_stream(spark, {odd_dir()!r}).count())
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, "-c", script], cwd=scratch_dir, env=env, capture_output=True,
+                         text=True, timeout=600)
+    assert "ROWS" in out.stdout, out.stderr[-2000:]
