@@ -127,25 +127,34 @@ def _int(v) -> int:
 
 
 def _features(user_id, s, tail, n) -> pd.DataFrame:
-    buf = s["buffer"]
-    ex, sq = s["ex"], s["sq"]
-    rows = []
-    hr_hist = list(s["hr"])
-    st_hist = list(s["steps"])
-    step = s["count"]
-    for t_us, kind, rid, hr, steps, e, q, _ in buf:
-        if kind == 0:
-            ex = e if e is not None else ex
-            sq = q if q is not None else sq
-            continue
-        step += 1
-        hr_hist.append(0.0 if hr is None else hr)
-        st_hist.append(0.0 if steps is None else steps)
-        win_hr, win_st = hr_hist[-(tail + 1):], st_hist[-(tail + 1):]
-        rows.append((user_id, step, rid, float(np.mean(win_hr)), float(np.mean(win_st)),
-                     0.0 if ex is None else ex, 0.0 if sq is None else sq, 0.0,
-                     (step - 1) // n, (step - 1) % n + 1))
-    return pd.DataFrame(rows, columns=OUTPUT.fieldNames())
+    """Features of the buffered steps, vectorized over the buffer (sorted by time,
+    signals before steps at one instant)."""
+    cols = ["t", "kind", "rid", "hr", "steps", "ex", "sq", "order"]
+    buf = pd.DataFrame(s["buffer"], columns=cols)
+    if buf.empty:
+        return pd.DataFrame(columns=OUTPUT.fieldNames())
+    is_step = buf["kind"].to_numpy() == 1
+    signals = ~is_step
+    ex = buf["ex"].where(signals).astype("float64").ffill()
+    sq = buf["sq"].where(signals).astype("float64").ffill()
+    ex = ex.fillna(np.nan if s["ex"] is None else s["ex"])
+    sq = sq.fillna(np.nan if s["sq"] is None else s["sq"])
+    steps = buf[is_step]
+    m = len(steps)
+    if m == 0:
+        return pd.DataFrame(columns=OUTPUT.fieldNames())
+    hr = pd.Series(list(s["hr"]) + steps["hr"].astype("float64").fillna(0.0).tolist())
+    st = pd.Series(list(s["steps"]) + steps["steps"].astype("float64").fillna(0.0).tolist())
+    window = tail + 1
+    avg_hr = hr.rolling(window, min_periods=1).mean().to_numpy()[-m:]
+    avg_st = st.rolling(window, min_periods=1).mean().to_numpy()[-m:]
+    numbers = s["count"] + np.arange(1, m + 1, dtype="int64")
+    return pd.DataFrame({
+        "user_id": user_id, "step": numbers, "event_id": steps["rid"].to_numpy(),
+        "avg_hr": avg_hr, "avg_step": avg_st,
+        "exertion": ex[is_step].fillna(0.0).to_numpy(), "sleep_quality": sq[is_step].fillna(0.0).to_numpy(),
+        "nutrition_score": 0.0, "episode": (numbers - 1) // n, "episode_step": ((numbers - 1) % n + 1).astype("int32"),
+    })
 
 
 def _finalize(s, watermark_us, tail) -> None:
