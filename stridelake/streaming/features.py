@@ -86,21 +86,23 @@ def make_updater(window_size: int = WINDOW_SIZE, max_episode_steps: int = MAX_EP
     def update(key, batches, state):
         s = json.loads(state.get[0]) if state.exists else _empty_summary(window_size)
         watermark_us = state.getCurrentWatermarkMs() * 1000
-        if state.hasTimedOut:
-            incoming = []
-        else:
-            incoming = []
+        incoming = []
+        if not state.hasTimedOut:
             for pdf in batches:
-                for r in pdf.itertuples(index=False):
-                    t_us = int(pd.Timestamp(r.t).value // 1000)
-                    if t_us < watermark_us:
-                        continue    # behind the watermark: a repeat of a finalized item
-                    incoming.append([t_us, int(r.kind), r.rid,
-                                     None if pd.isna(r.hr) else float(r.hr),
-                                     None if pd.isna(r.steps) else float(r.steps),
-                                     None if pd.isna(r.ex) else float(r.ex),
-                                     None if pd.isna(r.sq) else float(r.sq),
-                                     [_int(r.ems), _int(r.eseq)]])
+                if pdf.empty:
+                    continue
+                ts = pd.to_datetime(pdf["t"], utc=True)
+                t_us = (ts - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(microseconds=1)
+                keep = (t_us >= watermark_us).to_numpy()   # behind the watermark: repeats of finalized items
+                if not keep.any():
+                    continue
+                part = pdf[keep]
+                vals = {c: [None if pd.isna(v) else float(v) for v in part[c].tolist()]
+                        for c in ("hr", "steps", "ex", "sq")}
+                orders = [[_int(a), _int(b)] for a, b in zip(part["ems"].tolist(), part["eseq"].tolist())]
+                incoming.extend([list(x) for x in zip(t_us[keep].tolist(), part["kind"].astype(int).tolist(),
+                                                     part["rid"].tolist(), vals["hr"], vals["steps"], vals["ex"],
+                                                     vals["sq"], orders)])
         # One item per record: the delivery with the smallest entry id wins,
         # whatever order deliveries arrive in.
         best = {(b[1], b[2]): b for b in s["buffer"]}
