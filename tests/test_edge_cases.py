@@ -94,3 +94,18 @@ def test_context_parts_and_normalized_plans(spark):
     item = normalize_plans(replies).first().items[0]
     ex = item.exercises[0]
     assert (item.day, item.total_time, item.valid, ex.sets, ex.reps, ex.rest_sec) == (3, 30, True, 3, 8, 60)
+
+
+def test_empty_inputs_give_empty_typed_outputs(spark):
+    from stridelake.operators import agent, weekly
+    fit = spark.createDataFrame([], "event_id string, entry_id string, user_id string, step_increment int, "
+                                    "duration_s int, heart_rate_bpm int, event_ts timestamp")
+    sleep = spark.createDataFrame([], "session_id string, entry_id string, user_id string, end_ts timestamp, "
+                                      "quality double")
+    meals = spark.createDataFrame([], "log_id string, entry_id string, user_id string, calories int, log_ts timestamp")
+    fb = spark.createDataFrame([], "feedback_id string, entry_id string, user_id string, energy int, "
+                                   "perceived_exertion int, event_ts timestamp")
+    w = weekly.weekly_summary(fit, sleep, meals, fb)
+    assert w.count() == 0 and w.columns == ["user_id", "week_start", *weekly.METRICS]
+    f = agent.step_features(fit, fb, sleep)
+    assert f.count() == 0 and {"avg_hr", "exertion", "episode"} <= set(f.columns)
