@@ -42,3 +42,14 @@ def test_train_and_publish_round_trip(spark, scratch_dir):
     assert env.count() == n and env.select("entry_id").distinct().count() == n
     back = envelopes.decode_stream(env, "plan_updates")
     assert back.where(F.size("decode_errors") > 0).count() == 0
+
+
+def test_saved_scaler_statistics_are_reused(spark, scratch_dir):
+    import os
+    path = os.path.join(scratch_dir, "scaler")
+    z = agent_jobs.standardize_job(spark, sf_dir("0.01"), path)
+    stats = agent.load_scaler(spark, path)
+    assert stats.count() == 1 and len(stats.columns) == 2 * len(agent.FEATURES)
+    want = agent_jobs.run_standardize_observations(spark, sf_dir("0.01"))
+    assert z.exceptAll(want).count() == 0 and want.exceptAll(z).count() == 0
+    assert z.where((F.abs("z_avg_hr") > 10) | (F.abs("z_avg_step") > 10)).count() == 0
