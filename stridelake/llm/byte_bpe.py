@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.llm.tables import Remembered, id_and, read, slices, texts_of, vocabulary
+from stridelake.llm.tables import Remembered, id_and, read, share, shared_value, slices, texts_of, vocabulary
 
 #: Where the vocabulary's texts are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -166,22 +166,22 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = PATTERN,
     Null and empty texts give no ids. Strings that name special tokens are
     ordinary text. Rows are encoded one by one; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Encoder(read_ranks(ranks_path), pattern))
+    shared = share(docs.sparkSession, Encoder(read_ranks(ranks_path), pattern))
     rows = texts_of(docs, id_col, text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in slices(batches):
-            yield pa.RecordBatch.from_arrays([ids, pa.array(shared.value.encode(texts), pa.binary())], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([ids, pa.array(shared_value(shared).encode(texts), pa.binary())], ["doc_id", "ids"])
 
     return rows.mapInArrow(run, id_and(rows, "ids binary"))
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id, ids, bytes``: the bytes that the ids stand for."""
-    shared = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in read_ranks(ranks_path).items()})
+    shared = share(encoded.sparkSession, {rank: token for token, rank in read_ranks(ranks_path).items()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_of = shared.value.__getitem__
+        token_of = shared_value(shared).__getitem__
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,10 +58,23 @@ def vocabulary(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this package's own classes, for ``shared_value``."""
+    return spark.sparkContext.broadcast([cloudpickle.dumps(value)])
+
+
+def shared_value(shared: Broadcast):
+    """The object given to ``share``: made once per worker, and kept for its next tasks."""
+    box = shared.value
+    if isinstance(box[0], bytes):
+        box[0] = pickle.loads(box[0])
+    return box[0]
+
+
 class Remembered(dict):
     """Values of short text units (words, pre-tokens), each worked out once per worker.
 
-    Held in a broadcast variable, it outlives the single task: a Python worker
+    As part of an object given to ``share``, it outlives the single task: a Python worker
     keeps what it has learned for its next tasks. When it holds ``max_chars``
     characters it starts again from the entries it was made with.
     """

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.llm.tables import Remembered, id_and, read, slices, texts_of, vocabulary
+from stridelake.llm.tables import Remembered, id_and, read, share, shared_value, slices, texts_of, vocabulary
 
 SPACE = "▁"  # how the vocabulary writes a space
 UNIT = re.compile(" +[^ ]*")
@@ -79,12 +79,12 @@ def count_tokens(docs: DataFrame, model_path: str, max_tokens: int = 4096,
     """
     with open(model_path, "rb") as file:
         model = file.read()
-    shared = docs.sparkSession.sparkContext.broadcast(PieceCounter(model))
+    shared = share(docs.sparkSession, PieceCounter(model))
     rows = texts_of(docs, id_col, text_col)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in slices(batches):
-            tokens = pa.array(shared.value.count(texts), pa.int64())
+            tokens = pa.array(shared_value(shared).count(texts), pa.int64())
             size = pc.cast(pc.binary_length(pa.array(texts, pa.string())), pa.int64())
             yield pa.RecordBatch.from_arrays([ids, size, tokens, pc.greater(tokens, max_tokens)],
                                              ["doc_id", "n_bytes", "n_tokens", "over_limit"])
