@@ -140,7 +140,7 @@ def write_bundles(marked: DataFrame, folder: str, bundle_bytes: int = 64 << 20)
             name = f"pages-{number:08d}.warc.zst"
             index, table, frame, held, start = [], [], bytearray(), [], 0
             compress = zstandard.ZstdCompressor(level=3).compress
-            with files.open_output_stream(f"{base}/{name}") as out:
+            with files.open_output_stream(f"{base}/{name}", compression=None) as out:
                 def close_frame() -> None:
                     nonlocal start
                     packed = compress(bytes(frame))
