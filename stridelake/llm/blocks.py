@@ -19,14 +19,14 @@ KEYS, SHARED = "bucket long, block long, keys binary", "block long, bucket long,
 
 
 def in_blocks(texts: DataFrame) -> tuple[DataFrame, int]:
-    """``block, doc_id, text``, partitioned by block, and the number of buckets to use.
+    """``block`` and all columns, partitioned by block, and the number of buckets to use.
 
     Several steps of one query can read the result; Spark shuffles the texts once.
     """
     total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block = F.pmod(F.xxhash64("doc_id"), F.lit(total // BLOCK_BYTES + 1)).alias("block")
-    return texts.select(block, "doc_id", "text").repartition(parts, "block"), total // BUCKET_BYTES + 1
+    return texts.select(block, "*").repartition(parts, "block"), total // BUCKET_BYTES + 1
 
 
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:

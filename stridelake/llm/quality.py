@@ -48,6 +48,11 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * difference + self.intercept, -500, 500)))
 
 
+def neutral(totals: dict[int, int]) -> QualityModel:
+    """Without examples to learn from: every text scores the share of good labels."""
+    return QualityModel(b"\n" * 8, b"\n" * 8, 0.0, float(np.log((totals.get(1, 0) + 1) / (totals.get(0, 0) + 1))))
+
+
 def calibrate(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
     """Slope and intercept of a weighted logistic regression, lightly held towards 0, by Newton's method."""
     scale = x.std() or 1.0
@@ -69,13 +74,13 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "quality", rows_p
 
     ``labels`` holds ``doc_id`` and ``label_col`` (1 good, 0 bad; null is unlabelled). Rows are
     drawn by the hash of their id. Three in four build the dictionaries, the rest the
-    calibration, weighted to the class shares of all labels. Raises ValueError if a
-    class has fewer than 20 texts.
+    calibration, weighted to the class shares of all labels. Where a class has fewer
+    than 20 labels, every text gets the share of good labels as its score.
     """
     known = labels.select("doc_id", F.col(label_col).cast("int").alias("good")).where("good in (0, 1)")
     totals = {row["good"]: row["n"] for row in known.groupBy("good").agg(F.count("*").alias("n")).collect()}
     if min(totals.get(0, 0), totals.get(1, 0)) < 20:
-        raise ValueError("a quality classifier needs at least 20 labelled texts of each class")
+        return neutral(totals)
     draw = F.xxhash64("doc_id")
     drawn = [known.where(F.col("good") == value).orderBy(draw, "doc_id").limit(rows_per_class) for value in (1, 0)]
     start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - window_chars, F.lit(0)) + 1) + 1
@@ -83,6 +88,8 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "quality", rows_p
             .select("good", F.substring("text", start, F.lit(window_chars)).alias("text"), draw.alias("draw"))
             .orderBy("draw", "text").collect())
     texts = {value: [row["text"] for row in rows if row["good"] == value] for value in (1, 0)}
+    if min(map(len, texts.values())) < 8:  # most labelled documents are not in the table
+        return neutral(totals)
     built = []
     for value in (1, 0):
         raw = [text.encode() for i, text in enumerate(texts[value]) if i % 4]
@@ -115,6 +122,22 @@ def score(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col
     return rows.mapInArrow(run, id_and(rows, "score double"))
 
 
+def accept(docs: DataFrame, model: QualityModel, least: float = 0.3, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that score at least ``least``, with all their columns."""
+    shared = share(docs.sparkSession, model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitted = shared_value(shared)
+        measure = Dictionaries(fitted.good, fitted.bad).difference
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                x = np.array([measure(text or "") for text in part.column(text_col).to_pylist()])
+                yield part.filter(pa.array(fitted.probability(x) >= least))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(id_col: str = "doc_id"):
     """Rows never trained on: one in ``FOLDS``, by the CRC-32 of the id's text."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % FOLDS == 0

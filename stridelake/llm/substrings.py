@@ -20,14 +20,17 @@ passage that a third of all documents share is one phrase per block.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stridelake.llm.blocks import KEYS, SHARED, bucket_of, by_bucket, in_blocks, read_shared, send_keys, shared_keys
-from stridelake.llm.tables import read, texts_of
+from stridelake.llm.tables import read
 
 LENGTH = 50  # bytes of a string that counts as repeated
 TRIGGER = 20  # bytes of a trigger
@@ -55,9 +58,9 @@ class Block:
     """Some documents laid end to end, always in the same order."""
 
     def __init__(self, rows: pa.Table):
-        pairs = zip(rows.column("doc_id").to_pylist(), rows.column("text").to_pylist(), strict=True)
-        held = sorted(((i, text.encode()) for i, text in pairs), key=lambda row: (row[0] is None, row[0] or 0, row[1]))
-        self.ids, self.texts = [i for i, _ in held], [text for _, text in held]
+        rows_ = zip(rows.column("doc_id").to_pylist(), rows.column("text").to_pylist(), range(rows.num_rows), strict=True)
+        held = sorted(((i, text.encode(), row) for i, text, row in rows_), key=lambda held: (held[0] is None, held[0] or 0, held[1]))
+        self.ids, self.texts, self.order = zip(*held, strict=True) if held else ((), (), ())
         self.ends = np.cumsum([len(text) for text in self.texts] or [0])
         self.x = np.frombuffer(b"".join(self.texts), np.uint8)
         self.known = np.array([i for i in self.ids if i is not None], np.int64)
@@ -198,38 +201,38 @@ def order_dictionary(rows: pa.Table) -> pa.Table:
 
 
 def cut_out(texts: pa.Table, replies: pa.Table) -> pa.Table:
-    """A block's documents without the bytes that repeated strings cover."""
-    block = Block(texts) if texts.num_rows else None
-    rows = []
-    if block:
-        edge = np.zeros(len(block.x) + 1, np.int32)
-        for data in replies.column("repeated").to_pylist():
-            place, bits = expand(data, np.int64).reshape(-1, 2).T
-            row, start = np.nonzero((bits[:, None] >> np.arange(STARTS)) & 1)
-            np.add.at(edge, place[row] + start, 1)
-            np.add.at(edge, place[row] + start + LENGTH, -1)
-        covered = np.cumsum(edge[:-1]) > 0
-        begin = 0
-        for i, text, end in zip(block.ids, block.texts, block.ends.tolist(), strict=True):
-            gone = covered[begin:end]
-            spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-            kept = block.x[begin:end][~gone].tobytes() if spans else text
-            rows.append((i, len(text), len(text) - len(kept), spans, kept))
-            begin = end
-    schema = pa.schema([(n, pa.int64()) for n in ("doc_id", "n_bytes", "n_removed", "n_spans")] + [("kept", pa.binary())])
-    return pa.table([pa.array([row[i] for row in rows], field.type) for i, field in enumerate(schema)], schema=schema)
-
-
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """A block's documents without the bytes that repeated strings cover; their other columns follow."""
+    block, rows, begin = Block(texts), [], 0
+    edge = np.zeros(len(block.x) + 1, np.int32)
+    for data in replies.column("repeated").to_pylist():
+        place, bits = expand(data, np.int64).reshape(-1, 2).T
+        row, start = np.nonzero((bits[:, None] >> np.arange(STARTS)) & 1)
+        np.add.at(edge, place[row] + start, 1)
+        np.add.at(edge, place[row] + start + LENGTH, -1)
+    covered = np.cumsum(edge[:-1]) > 0
+    for text, end in zip(block.texts, block.ends.tolist(), strict=False):
+        gone = covered[begin:end]
+        spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
+        kept = block.x[begin:end][~gone].tobytes() if spans else text
+        rows.append((len(text), len(text) - len(kept), spans, kept))
+        begin = end
+    kinds = {"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()}
+    found = {name: pa.array([row[k] for row in rows], kind) for k, (name, kind) in enumerate(kinds.items())}
+    others = texts.drop_columns(["block", "doc_id", "text"]).take(pa.array(block.order, pa.int64()))
+    return pa.table({"doc_id": pa.array(block.ids, pa.int64())} | found | dict(zip(others.column_names, others.columns, strict=True)))
+
+
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", also: Sequence[str] = ()) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept``: texts without what an earlier document has.
 
     Every byte goes that lies in a string of ``LENGTH`` bytes which also starts in a
     document with a smaller id; texts are taken as UTF-8 and judged as given.
     ``kept`` holds the remaining bytes. Ids must be whole numbers. Null texts are
     empty; rows that repeat an id are never earlier than each other; rows without
-    an id stay whole.
+    an id stay whole. Columns named in ``also`` come along in a struct, ``also``.
     """
-    texts = texts_of(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("long"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
+                        *[F.struct(*also).alias("also")] * bool(also))
     texts, buckets = in_blocks(texts)
     by_block = texts.groupBy("block")
 
@@ -243,8 +246,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     repeated = (by_block.cogroup(shared.groupBy("block")).applyInArrow(
         entries, "bucket long, block long, phrases binary, first_docs binary, places binary, counts binary")
         .groupBy("bucket").applyInArrow(order_dictionary, "block long, repeated binary"))
-    return by_block.cogroup(repeated.groupBy("block")).applyInArrow(
-        cut_out, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    schema = T.StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return by_block.cogroup(repeated.groupBy("block")).applyInArrow(cut_out, T.StructType(schema.fields + texts.schema.fields[3:]))
+
+
+def whole_characters(column: str) -> Column:
+    """Bytes as text, without characters of which some bytes are missing."""
+    known = r"[\x00-\x7F]|[\xC2-\xDF][\x80-\xBF]|[\xE0-\xEF][\x80-\xBF]{2}|[\xF0-\xF4][\x80-\xBF]{3}"
+    one_per_byte = F.decode(F.col(column), "ISO-8859-1")
+    whole = F.regexp_replace(one_per_byte, f"({known})|[\\x80-\\xFF]", "$1")
+    return F.encode(whole, "ISO-8859-1").cast("string")
 
 
 def run_remove_repeats(spark: SparkSession, root: str) -> DataFrame:
