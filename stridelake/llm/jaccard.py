@@ -8,7 +8,7 @@ The join works on inverted lists and skips by relations between sets:
 * Lists are skipped by position: entries are matched by size band, and only where the
   places of the common shingle leave enough behind it to reach the threshold.
 * A set takes over the answers of sets that are very similar to it. Every list first
-  compares its sets with two of them; linked sets then share one answer, their
+  compares its sets with a few of them; linked sets then share one answer, their
   component, and only sets with different answers are compared further.
 """
 
@@ -125,11 +125,16 @@ class Sets:
         return np.unique(self.rare >> np.uint64(24))
 
 
-SIGNATURES = "doc_id long, n_shingles long, name binary, rare binary, shingles binary"
+SIGNATURES = "doc_id long, n_shingles long, name binary, rare binary, cells binary"
+CELLS = 512
 
 
 def signatures(rows: pa.Table, replies: pa.Table, counts: np.ndarray, percent: int, buckets: int) -> pa.Table:
-    """One row per document; a set that may have a partner comes with its shingles and list entries, once per block."""
+    """One row per document; a set that may have a partner comes with its list entries and cells, once per block.
+
+    ``cells`` counts the shingles by hash. Two sets share no more than the sum of the
+    smaller counts, which rules most pairs out before any set is sent.
+    """
     out = []
     if rows.num_rows:
         sets = Sets(rows, counts, percent)
@@ -143,11 +148,12 @@ def signatures(rows: pa.Table, replies: pa.Table, counts: np.ndarray, percent: i
         for i, doc in enumerate(sets.ids):
             own = entry[cuts[i]:cuts[i + 1]]
             lists = np.column_stack([sets.rare[own].view(np.int64), sets.rare_place[own]]).tobytes() if len(own) else None
-            members = sets.shingle[sets.begin[i]:sets.begin[i] + sets.size[i]].tobytes() if len(own) else None
-            out.append((doc, int(sets.size[i]), sets.names[i], lists, members))
+            members = (sets.shingle[sets.begin[i]:sets.begin[i] + sets.size[i]] % np.uint64(CELLS)).astype(np.int64)
+            cells = np.bincount(members, minlength=CELLS).astype(np.uint32).tobytes() if len(own) else None
+            out.append((doc, int(sets.size[i]), sets.names[i], lists, cells))
     kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
     return pa.table([pa.array([row[k] for row in out], kind) for k, kind in enumerate(kinds)],
-                    names=["doc_id", "n_shingles", "name", "rare", "shingles"])
+                    names=["doc_id", "n_shingles", "name", "rare", "cells"])
 
 
 def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,22 +166,71 @@ def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(both[:, 1])], ["shingle", "id", "n", "place"])
 
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``a, b`` whose sets are alike enough."""
+def both_sides(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """Pairs ``a, b`` with ``column`` of both as ``one`` and ``other``."""
+    one, other = (sets.select(F.col("doc_id").alias(end), F.col(column).alias(side)) for end, side in (("a", "one"), ("b", "other")))
+    return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other")
+
+
+def alike_pairs(rows: DataFrame, kind: type, percent: int) -> DataFrame:
+    """Keep the pairs whose sets, or whose cells, allow a similarity of ``percent``."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for one, other in zip(batch.column("one"), batch.column("other"), strict=True):
-                x, y = (np.frombuffer(side.as_buffer(), np.uint64) for side in (one, other))
-                both = np.concatenate([x, y])
-                both.sort()
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
+                x, y = (np.frombuffer(side.as_buffer(), kind) for side in (one, other))
+                if kind is np.uint32:
+                    common, total = int(np.minimum(x, y).sum()), int(x.sum() + y.sum())
+                else:
+                    both = np.concatenate([x, y])
+                    both.sort()
+                    common, total = int((both[1:] == both[:-1]).sum()), len(both)
+                keep.append(100 * common >= percent * (total - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("one"))
-    other = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("other"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(check, "a long, b long")
+    return rows.mapInArrow(check, "a long, b long")
+
+
+def linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int, most_sent: int = 2_000_000) -> DataFrame:
+    """Those of the pairs ``a, b`` whose sets are alike enough.
+
+    Only texts of pairs that their cells leave are read again. Their ids are broadcast
+    up to ``most_sent``; beyond that the texts are shuffled to them.
+    """
+    pairs = stored(alike_pairs(both_sides(pairs, sets, "cells"), np.uint32, percent), "pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = F.broadcast(wanted) if 2 * pairs.count() <= most_sent else wanted
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, part in slices(batches):
+            owner, shingle = shingle_sets(part)
+            cuts = np.searchsorted(owner, np.arange(len(part) + 1))
+            yield pa.RecordBatch.from_arrays([ids, pa.array([shingle[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)],
+                                                            pa.binary())], ["doc_id", "shingles"])
+
+    chosen = texts.join(wanted, "doc_id", "left_semi").mapInArrow(members, "doc_id long, shingles binary").dropDuplicates(["doc_id"])
+    return alike_pairs(both_sides(pairs, chosen, "shingles"), np.uint64, percent)
+
+
+def as_links(answer: DataFrame) -> DataFrame:
+    return answer.select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
+def unsettled(lists: DataFrame, answer: DataFrame) -> DataFrame:
+    """Entries, with their set's ``answer``, of the lists whose sets don't all have the same one."""
+    rows = (lists.join(answer, lists["id"] == answer["node"], "left")
+            .select("shingle", "id", "n", "place", F.coalesce("component", "id").alias("answer")))
+    differ = rows.groupBy("shingle").agg(F.min("answer").alias("low"), F.max("answer").alias("high")).where("low < high")
+    return rows.join(differ.select("shingle"), "shingle")
+
+
+def with_two(lists: DataFrame, draw: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of each list's sets with two of them, drawn by hash, where answers differ and sizes fit."""
+    drawn = F.struct(F.xxhash64("shingle", "id", F.lit(draw)).alias("draw"), "id", "n", "answer")
+    chosen = lists.groupBy("shingle").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high")).where("low.id <> high.id")
+    fits = f"answer <> other.answer and n * 100 >= other.n * {percent} and other.n * 100 >= n * {percent}"
+    return (lists.join(chosen, "shingle").select("id", "n", "answer", F.explode(F.array("low", "high")).alias("other")).where(fits)
+            .select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -202,32 +257,26 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     signed = stored(by_block.cogroup(shared.groupBy("block")).applyInArrow(sign, SIGNATURES), "shingle-sets")
     named = signed.where("name is not null and doc_id is not null").groupBy("name").agg(F.min("doc_id").alias("first"))
     sets = (signed.where("rare is not null").join(named, "name").where("doc_id = first")
-            .select("doc_id", "n_shingles", "rare", "shingles").dropDuplicates(["doc_id"]))
+            .select("doc_id", "n_shingles", "rare", "cells").dropDuplicates(["doc_id"]))
     lists = stored(sets.select("doc_id", "n_shingles", "rare").mapInArrow(entries, "shingle long, id long, n long, place long"), "lists")
 
     # Two sets per list, other ones for each list, stand for all: linear in the lists' length.
-    drawn = F.struct(F.xxhash64("shingle", "id").alias("draw"), "id", "n")
-    chosen = lists.groupBy("shingle").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high")).where("low.id <> high.id")
-    fits = "n * 100 >= m * {0} and m * 100 >= n * {0}".format(percent)
-    some = (lists.join(chosen, "shingle").select("id", "n", F.explode(F.array("low", "high")).alias("other"))
-            .select("id", "n", F.col("other.id").alias("with"), F.col("other.n").alias("m")).where(f"id <> with and {fits}")
-            .select(F.least("id", "with").alias("a"), F.greatest("id", "with").alias("b")).distinct())
-    found = stored(linked(some, sets, percent), "links")
-    answer = components(found)
+    # A second draw is for the sets that the first has not linked to the rest of their lists.
+    answer = components(linked(with_two(lists.withColumn("answer", F.col("id")), 1, percent), sets, texts, percent))
+    found = linked(with_two(unsettled(lists, answer), 2, percent), sets, texts, percent)
+    answer = components(as_links(answer).unionAll(found))
 
     # What is left: sets in one list with different answers.
-    open_ = (lists.join(answer, lists["id"] == answer["node"], "left")
-             .select("shingle", "id", "n", "place", F.coalesce("component", "id").alias("answer")))
-    differ = open_.groupBy("shingle").agg(F.min("answer").alias("low"), F.max("answer").alias("high")).where("low < high")
     band = F.floor(F.log(F.col("n").cast("double")) / np.log(100 / percent) + 1e-9)
-    open_ = stored(open_.join(differ.select("shingle"), "shingle").withColumn("band", band), "open-lists")
-    right = open_.select("shingle", F.col("id").alias("with"), F.col("n").alias("m"), F.col("place").alias("at"),
+    open_ = stored(unsettled(lists, answer).withColumn("band", band), "open-lists")
+    # The smaller set of a pair has more in common, relative to its size, so fewer of its rarest shingles suffice.
+    first = open_.where(f"place * (100 + {percent}) <= n * (100 - {percent})")
+    right = first.select("shingle", F.col("id").alias("with"), F.col("n").alias("m"), F.col("place").alias("at"),
                          F.col("answer").alias("own"), F.explode(F.array(*(F.col("band") + k for k in (-1, 0, 1)))).alias("band"))
     enough = (100 + percent) * F.least(F.col("n") - F.col("place"), F.col("m") - F.col("at")) >= percent * (F.col("n") + F.col("m"))
-    rest = (open_.join(right, ["shingle", "band"]).where((F.col("id") < F.col("with")) & (F.col("answer") != F.col("own")) & enough)
-            .select(F.col("id").alias("a"), F.col("with").alias("b")).distinct())
-    links = answer.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(linked(rest, sets, percent))
-    answer = components(links)
+    rest = (open_.join(right, ["shingle", "band"]).where((F.struct("m", "with") < F.struct("n", "id")) & (F.col("answer") != F.col("own")) & enough)
+            .select(F.least("id", "with").alias("a"), F.greatest("id", "with").alias("b")).distinct())
+    answer = components(as_links(answer).unionAll(linked(rest, sets, texts, percent)))
     return (signed.join(named, "name", "left").join(answer, F.col("first") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first", "doc_id")).alias("component_id")))
 

@@ -36,10 +36,11 @@ LENGTH = 50  # bytes of a string that counts as repeated
 TRIGGER = 20  # bytes of a trigger
 STARTS = LENGTH - TRIGGER + 1  # most strings in a phrase
 WIDTH = LENGTH + STARTS - 1  # most bytes of a phrase
-SEGMENT = 1 << 20
+SEGMENT = 1 << 18  # bytes hashed at a time
 
 #: A phrase: its number of strings, where its trigger is, and its bytes, padded.
 PHRASE = np.dtype([("starts", "u1"), ("trigger", "u1"), ("bytes", "S%d" % WIDTH)])
+WHOLE = "S%d" % PHRASE.itemsize  # the same as one string; the padding is known from its first byte
 
 
 def window_hashes(x: np.ndarray) -> np.ndarray:
@@ -127,9 +128,10 @@ def dictionary_entries(texts: pa.Table, replies: pa.Table, buckets: int) -> pa.T
     window = np.lib.stride_tricks.sliding_window_view(padded, WIDTH)[first]
     window = np.where(np.arange(WIDTH) < (size + LENGTH - 1)[:, None], window, 0).astype(np.uint8)
     record["bytes"] = np.ascontiguousarray(window).view("S%d" % WIDTH).ravel()
-    order = np.lexsort((first, record["bytes"], record["starts"], key))
+    order = np.lexsort((first, record.view(WHOLE), key))
     record, first, doc, key = record[order], first[order], doc[order], key[order]
-    new = np.concatenate([[True], (record[1:] != record[:-1]) | (key[1:] != key[:-1])])
+    whole = record.view(WHOLE)
+    new = np.concatenate([[True], (whole[1:] != whole[:-1]) | (key[1:] != key[:-1])])
     starts = np.flatnonzero(new)
     least = np.minimum.reduceat(doc, starts)
     places = (first * 2 + (doc > least[np.cumsum(new) - 1])).astype(np.int64)
@@ -150,11 +152,10 @@ def earliest(phrases: np.ndarray, docs: np.ndarray) -> np.ndarray:
     sorted; equal neighbours are one string, whose smallest document is then known.
     """
     raw = np.ascontiguousarray(phrases["bytes"]).view(np.uint8).reshape(-1, WIDTH)
-    kinds, which = np.unique(phrases, return_inverse=True)
+    _, one, which = np.unique(phrases.view(WHOLE), return_index=True, return_inverse=True)
+    kinds = phrases[one]
     least = np.full(len(kinds), np.iinfo(np.int64).max)
     np.minimum.at(least, which, docs)
-    one = np.zeros(len(kinds), np.int64)
-    one[which] = np.arange(len(phrases))
     rows = np.arange(len(kinds))
     text = raw[one]
     trigger = np.ascontiguousarray(text[rows[:, None], kinds["trigger"][:, None].astype(np.int64) + np.arange(TRIGGER)])
@@ -242,10 +243,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def entries(rows: pa.Table, replies: pa.Table) -> pa.Table:
         return dictionary_entries(rows, replies, buckets)
 
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shared = by_block.applyInArrow(keys, KEYS).groupBy("bucket").applyInArrow(shared_keys, SHARED)
     repeated = (by_block.cogroup(shared.groupBy("block")).applyInArrow(
         entries, "bucket long, block long, phrases binary, first_docs binary, places binary, counts binary")
-        .groupBy("bucket").applyInArrow(order_dictionary, "block long, repeated binary"))
+        .repartition(parts, "bucket").groupBy("bucket").applyInArrow(order_dictionary, "block long, repeated binary"))
     schema = T.StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return by_block.cogroup(repeated.groupBy("block")).applyInArrow(cut_out, T.StructType(schema.fields + texts.schema.fields[3:]))
 
