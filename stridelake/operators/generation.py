@@ -52,7 +52,7 @@ def complete(prompts: DataFrame, client_factory: ClientFactory, prompt_col: str
                     errors.append(None)
                 except Exception as exc:
                     responses.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}"[:2000])
+                    errors.append(f"{type(exc).__name__}: {exc}")
             yield pdf.assign(response=responses, error=errors)
 
     return prompts.mapInPandas(run, schema)

@@ -17,11 +17,11 @@ from stridelake.operators.weekly import METRICS
 
 # Advice texts shown in the report, by rule code (values fill the placeholders).
 MESSAGES = {
-    "low_workouts": "Only {} workouts last week. Aim for ≥ 3.",
-    "low_sleep": "Sleep quality {}. Try wind‑down routine.",
-    "low_steps": "Avg {} steps per workout—consider extra walks.",
-    "all_good": "Great job! No recommendations 🎉",
-    "no_data": "No data available for analysis. Start tracking your activities!",
+    "low_workouts": "You trained {} times in the latest week; three sessions or more keep your form.",
+    "low_sleep": "Your sleep scored {}. A calm, screen-free hour before bed can raise it.",
+    "low_steps": "A session brought {} steps on average. Short walks during the day add up.",
+    "all_good": "All your weekly goals are met. Keep this rhythm.",
+    "no_data": "There are no records for you yet. Your first tracked week will appear here.",
 }
 
 _STYLE = ("body{font-family:sans-serif;margin:2em;color:#222}table{border-collapse:collapse}"
@@ -38,7 +38,8 @@ def html_escape(c: Column) -> Column:
 
 
 def safe_file_name(user_id: Column) -> Column:
-    return F.concat(F.regexp_replace(user_id, r"[^A-Za-z0-9._-]", "_"), F.lit("_weekly.html"))
+    """A name of its own for every id: characters unsafe in file names are percent-encoded."""
+    return F.concat(F.replace(F.url_encode(user_id), F.lit("*"), F.lit("%2A")), F.lit("_weekly.html"))
 
 
 def _num(c: Column, is_float: bool) -> Column:

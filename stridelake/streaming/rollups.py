@@ -8,7 +8,6 @@ job resumes from its checkpoint and a re-run micro-batch rewrites its own output
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,6 @@ from pyspark.sql import types as T
 from stridelake.functions.time import utc_day
 from stridelake.session import use_utc
 from stridelake.streaming import snapshots
-from stridelake.streaming.ingest import arrival_time
 
 DAILY_KEYS = ["user_id", "day"]
 DAILY_SCHEMA = T.StructType([
@@ -52,15 +50,14 @@ class DailyStepDeltas:
     """foreachBatch sink keeping daily totals exact under any delivery order.
 
     Per micro-batch: the smallest-entry delivery of each event in the batch is
-    compared with the stored winner of that event (only stored arrival dates
-    within ``lookback_days`` are read, by partition pruning); where the new
+    compared with the stored winner of that event, however old; where the new
     delivery wins, it is appended to the winners store and ``+new - old``
     contributions are appended to a per-day delta log. Totals are the delta log
     summed per (user, day); nothing is rewritten.
     """
 
-    def __init__(self, location: str, lookback_days: int = 7):
-        self.location, self.lookback_days = location, lookback_days
+    def __init__(self, location: str):
+        self.location = location
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         from stridelake.functions.ids import entry_millis, entry_seq, first_delivery
@@ -76,7 +73,7 @@ class DailyStepDeltas:
                 F.coalesce("duration_s", F.lit(0)).cast("bigint").alias("active_s"),
                 F.to_date(F.timestamp_millis(entry_millis("entry_id"))).alias("arrival_date"))
             winners = os.path.join(self.location, "winners")
-            old = self._stored(spark, winners, b)
+            old = self._stored(spark, winners, b, batch_id)
             if old is None:
                 improved = b.withColumn("_replaces", F.lit(False))
                 replaced = None
@@ -107,16 +104,12 @@ class DailyStepDeltas:
         finally:
             batch.unpersist()
 
-    def _stored(self, spark: SparkSession, winners: str, b: DataFrame) -> DataFrame | None:
-        try:
-            stored = spark.read.parquet(winners)
-        except Exception:
+    def _stored(self, spark: SparkSession, winners: str, b: DataFrame, batch_id: int) -> DataFrame | None:
+        """The delivery counted so far of each of the batch's events, however long ago it came."""
+        stored = snapshots.read_if_written(spark, winners)
+        if stored is None:
             return None
-        span = b.agg(F.min("arrival_date").alias("lo"), F.max("arrival_date").alias("hi")).first()
-        lo = span.lo - dt.timedelta(days=self.lookback_days)
-        hi = span.hi + dt.timedelta(days=self.lookback_days)
-        near = stored.where((F.col("arrival_date") >= F.lit(lo)) & (F.col("arrival_date") <= F.lit(hi)))
-        mine = near.join(b.select("event_id"), "event_id", "left_semi")
+        mine = stored.where(F.col("batch") != F.lit(int(batch_id))).join(b.select("event_id"), "event_id", "left_semi")
         order = F.struct("ms", "seq")
         best = mine.groupBy("event_id").agg(F.min_by(F.struct("ms", "seq", "user_id", "day", "steps", "active_s"),
                                                      order).alias("r"))
@@ -134,14 +127,11 @@ def read_daily_totals(spark: SparkSession, location: str) -> DataFrame:
 
 def start_daily_steps(spark: SparkSession, source: str, schema: T.StructType, target: str, checkpoint: str,
                       path_glob: str | None = None, trigger: dict | None = None,
-                      max_files_per_trigger: int | None = None, watermark: str = "7 days",
-                      lookback_days: int = 7):
-    """Start the daily totals query: exact repeats are dropped in streaming state
-    (bounded by ``watermark``), deliveries of one event are resolved by entry id."""
+                      max_files_per_trigger: int | None = None):
+    """Start the daily totals query. Repeats and deliveries of one event are resolved by
+    entry id against everything counted before, so no row is ever too late."""
     ev = fact_stream(spark, source, schema, path_glob, max_files_per_trigger)
-    repeats_dropped = (ev.withColumn("_arrival", arrival_time()).withWatermark("_arrival", watermark)
-                       .dropDuplicates(["entry_id", "_arrival"]).drop("_arrival"))
-    return (repeats_dropped.writeStream.foreachBatch(DailyStepDeltas(target, lookback_days))
+    return (ev.writeStream.foreachBatch(DailyStepDeltas(target))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "60 seconds"}))
             .start())
@@ -175,15 +165,13 @@ class DailyCap:
             if batch.count() == 0:
                 return
             rows = first_delivery(batch, self.record_key).withColumn("_new", F.lit(True))
-            both = rows
-            try:
-                stored = spark.read.parquet(self.location).where(F.col("batch") != F.lit(int(batch_id)))
+            both, stored = rows, snapshots.read_if_written(spark, self.location)
+            if stored is not None:
+                stored = stored.where(F.col("batch") != F.lit(int(batch_id)))
                 days = rows.select(utc_day(self.ts_col).alias("day")).distinct()
                 stored = stored.join(days, "day", "left_semi").drop("day", "batch") \
                     .select(*[F.col(c) for c in batch.columns]).withColumn("_new", F.lit(False))
                 both = stored.unionByName(rows)
-            except Exception:
-                pass
             kept = daily_cap(first_delivery(both, self.record_key), self.ts_col, self.n, self.keys)
             kept.where("_new").drop("_new", "arrival_rank").write.mode("overwrite").partitionBy("day") \
                 .parquet(os.path.join(self.location, f"batch={int(batch_id):012d}"))
@@ -203,12 +191,10 @@ def read_daily_cap(spark: SparkSession, location: str, ts_col: str = "log_ts", n
 def start_daily_cap(spark: SparkSession, source: str, schema: T.StructType, target: str, checkpoint: str,
                     ts_col: str = "log_ts", n: int = 3, keys: tuple[str, ...] = ("user_id",),
                     record_key: str = "log_id", path_glob: str | None = None, trigger: dict | None = None,
-                    max_files_per_trigger: int | None = None, watermark: str = "7 days"):
+                    max_files_per_trigger: int | None = None):
     """Stream a log table through the daily cap (three meals per user and day by default)."""
     ev = fact_stream(spark, source, schema, path_glob, max_files_per_trigger)
-    deduped = (ev.withColumn("_arrival", arrival_time()).withWatermark("_arrival", watermark)
-               .dropDuplicates(["entry_id", "_arrival"]).drop("_arrival"))
-    return (deduped.writeStream.foreachBatch(DailyCap(target, ts_col, n, keys, record_key))
+    return (ev.writeStream.foreachBatch(DailyCap(target, ts_col, n, keys, record_key))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "60 seconds"}))
             .start())

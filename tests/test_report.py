@@ -38,7 +38,7 @@ def test_golden_weekly_rows_cards_and_rules(spark):
     sev = advice.severity(recs).first()
     assert (sev.severity, sev.warning) == ("warning", True)
     page = report.render_reports(_golden(spark), recs).first()
-    assert "Sleep quality 0.00" in page.html and "Avg 10 steps per workout" in page.html
+    assert "sleep scored 0.00" in page.html and "brought 10 steps" in page.html
     assert "515.63" in page.html and "<th>2025-06-30</th>" in page.html
 
 
@@ -47,7 +47,7 @@ def test_values_are_escaped(spark):
                               ["user_id", "week_start", *weekly.METRICS])
     page = report.render_reports(w, advice.recommendations(w)).first()
     assert "<b>x</b>" not in page.html and "&lt;b&gt;x&lt;/b&gt;" in page.html
-    assert page.file_name == "_b_x__b__weekly.html"
+    assert page.file_name == "%3Cb%3Ex%3C%2Fb%3E_weekly.html"
 
 
 def test_report_files_written(spark, scratch_dir):
