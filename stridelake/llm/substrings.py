@@ -160,29 +160,24 @@ def earliest(phrases: np.ndarray, docs: np.ndarray) -> np.ndarray:
     text = raw[one]
     trigger = np.ascontiguousarray(text[rows[:, None], kinds["trigger"][:, None].astype(np.int64) + np.arange(TRIGGER)])
     _, group, alike = np.unique(trigger.view("S%d" % TRIGGER).ravel(), return_inverse=True, return_counts=True)
-    first_doc = np.repeat(least[:, None], STARTS, axis=1)
     several = rows[alike[group] > 1]
-    several = several[np.argsort(group[several], kind="stable")]
-    for some in whole_groups(several, group):
-        starts = kinds["starts"][some].astype(np.int64)
-        owner = np.repeat(some, starts)
-        start = np.arange(len(owner)) - np.repeat(np.cumsum(starts) - starts, starts)
-        suffix = np.lib.stride_tricks.sliding_window_view(text, LENGTH, axis=1)[owner, start]
-        suffix = np.ascontiguousarray(suffix).view("S%d" % LENGTH).ravel()
-        order = np.argsort(suffix, kind="stable")
-        ordered = suffix[order]
-        new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
-        smallest = np.minimum.reduceat(least[owner[order]], np.flatnonzero(new))
-        first_doc[owner[order], start[order]] = smallest[np.cumsum(new) - 1]
-    inside = np.arange(STARTS) < phrases["starts"][:, None]
-    return (((first_doc[which] < docs[:, None]) & inside) << np.arange(STARTS)).sum(axis=1).astype(np.uint32)
-
-
-def whole_groups(members: np.ndarray, group: np.ndarray, size: int = 20_000) -> list[np.ndarray]:
-    """Cut members, sorted by group, into parts of about ``size`` that keep every group together."""
-    own = group[members]
-    cuts = np.searchsorted(own, own[np.arange(size, len(own), size)])
-    return [part for part in np.split(members, np.unique(cuts)) if len(part)]
+    bits = np.zeros(len(phrases), np.uint32)
+    first_doc = np.repeat(least[:, None], STARTS, axis=1)
+    strings = np.lib.stride_tricks.sliding_window_view(text, LENGTH, axis=1)
+    for back in range(STARTS):  # equal strings have their trigger in the same place
+        start = kinds["trigger"][several].astype(np.int64) - back
+        inside = (start >= 0) & (start < kinds["starts"][several])
+        owner, start = several[inside], start[inside]
+        if len(owner):
+            suffix = np.ascontiguousarray(strings[owner, start]).view("S%d" % LENGTH).ravel()
+            order = np.argsort(suffix, kind="stable")
+            suffix, owner, start = suffix[order], owner[order], start[order]
+            new = np.concatenate([[True], suffix[1:] != suffix[:-1]])
+            first_doc[owner, start] = np.minimum.reduceat(least[owner], np.flatnonzero(new))[np.cumsum(new) - 1]
+    for start in range(STARTS):
+        earlier = (first_doc[which, start] < docs) & (start < phrases["starts"])
+        bits |= earlier.astype(np.uint32) << np.uint32(start)
+    return bits
 
 
 def order_dictionary(rows: pa.Table) -> pa.Table:
