@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES, BUCKET_BYTES = 2 << 20, 4 << 20  # text per block and per bucket
+BLOCK_BYTES, BUCKET_BYTES = 2 << 20, 2 << 20  # text per block and per bucket
 KEYS, SHARED = "bucket long, block long, keys binary", "block long, bucket long, shared binary"
 
 

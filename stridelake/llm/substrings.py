@@ -151,18 +151,18 @@ def earliest(phrases: np.ndarray, docs: np.ndarray) -> np.ndarray:
     Phrases with a trigger of their own need no order. The suffixes of the others are
     sorted; equal neighbours are one string, whose smallest document is then known.
     """
-    raw = np.ascontiguousarray(phrases["bytes"]).view(np.uint8).reshape(-1, WIDTH)
     _, one, which = np.unique(phrases.view(WHOLE), return_index=True, return_inverse=True)
     kinds = phrases[one]
     least = np.full(len(kinds), np.iinfo(np.int64).max)
     np.minimum.at(least, which, docs)
     rows = np.arange(len(kinds))
-    text = raw[one]
-    trigger = np.ascontiguousarray(text[rows[:, None], kinds["trigger"][:, None].astype(np.int64) + np.arange(TRIGGER)])
+    text = np.ascontiguousarray(kinds["bytes"]).view(np.uint8).reshape(-1, WIDTH)
+    trigger = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(text, TRIGGER, axis=1)[rows, kinds["trigger"]])
     _, group, alike = np.unique(trigger.view("S%d" % TRIGGER).ravel(), return_inverse=True, return_counts=True)
     several = rows[alike[group] > 1]
-    bits = np.zeros(len(phrases), np.uint32)
-    first_doc = np.repeat(least[:, None], STARTS, axis=1)
+    row = np.zeros(len(kinds), np.int64)
+    row[several] = np.arange(len(several))
+    first_doc = np.repeat(least[several, None], STARTS, axis=1)
     strings = np.lib.stride_tricks.sliding_window_view(text, LENGTH, axis=1)
     for back in range(STARTS):  # equal strings have their trigger in the same place
         start = kinds["trigger"][several].astype(np.int64) - back
@@ -173,10 +173,12 @@ def earliest(phrases: np.ndarray, docs: np.ndarray) -> np.ndarray:
             order = np.argsort(suffix, kind="stable")
             suffix, owner, start = suffix[order], owner[order], start[order]
             new = np.concatenate([[True], suffix[1:] != suffix[:-1]])
-            first_doc[owner, start] = np.minimum.reduceat(least[owner], np.flatnonzero(new))[np.cumsum(new) - 1]
+            first_doc[row[owner], start] = np.minimum.reduceat(least[owner], np.flatnonzero(new))[np.cumsum(new) - 1]
+    bits = np.zeros(len(phrases), np.uint32)
     for start in range(STARTS):
-        earlier = (first_doc[which, start] < docs) & (start < phrases["starts"])
-        bits |= earlier.astype(np.uint32) << np.uint32(start)
+        smallest = least.copy()
+        smallest[several] = first_doc[:, start]
+        bits |= ((smallest[which] < docs) & (start < phrases["starts"])).astype(np.uint32) << np.uint32(start)
     return bits
 
 
