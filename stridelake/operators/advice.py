@@ -33,21 +33,17 @@ def recommendations(weekly: DataFrame, users: DataFrame | None = None, min_worko
     fires; ``no_data`` for users listed in ``users`` that have no weekly rows.
     """
     latest = latest_week(weekly)
+    if users is not None:
+        latest = latest.join(users.select("user_id").distinct(), "user_id", "full")
     wc, q, steps = F.col("workout_count"), F.col("avg_sleep_quality"), F.col("step_increment")
     fired = F.array_compact(F.array(
         F.when(wc < min_workouts, _rule(1, "low_workouts", wc)),
         F.when(q < min_sleep, _rule(2, "low_sleep", q)),
         F.when(steps < min_steps, _rule(3, "low_steps", (steps / F.greatest(wc, F.lit(1))).cast("bigint"))),
     ))
-    fired = F.when(F.size(fired) == 0, F.array(_rule(0, ALL_GOOD, F.lit(None)))).otherwise(fired)
-    out = latest.select("user_id", "week_start", F.inline(fired))
-    if users is not None:
-        missing = (users.select("user_id").distinct()
-                   .join(latest.select("user_id"), "user_id", "left_anti")
-                   .select("user_id", F.lit(None).cast("date").alias("week_start"),
-                           F.inline(F.array(_rule(0, NO_DATA, F.lit(None))))))
-        out = out.unionByName(missing)
-    return out.select("user_id", "week_start", F.col("rule_order").cast("int"), "rule_code", "value")
+    fired = (F.when(F.col("week_start").isNull(), F.array(_rule(0, NO_DATA, F.lit(None))))
+             .when(F.size(fired) == 0, F.array(_rule(0, ALL_GOOD, F.lit(None)))).otherwise(fired))
+    return latest.select("user_id", "week_start", F.inline(fired)).select("user_id", "week_start", F.col("rule_order").cast("int"), "rule_code", "value")
 
 
 def severity(recs: DataFrame, zero_quality: float = 0.005) -> DataFrame:

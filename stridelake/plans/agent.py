@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.operators import agent
-from stridelake.sources.tables import Tables
+from stridelake.session import scratch_location
+from stridelake.sources.tables import Tables, saved
 
 
 def features(t: Tables) -> DataFrame:
@@ -52,20 +53,19 @@ def run_cumulative_reward(spark: SparkSession, root: str) -> DataFrame:
 
 def run_episode_returns(spark: SparkSession, root: str) -> DataFrame:
     """Return and length per episode, with the mean return."""
-    return agent.episode_returns(scored(Tables(spark, root))).select(
+    rewards = saved(scored(Tables(spark, root)).select("user_id", "episode", "reward"), scratch_location(spark, "rewards"))
+    return agent.episode_returns(rewards).select(
         "user_id", "episode", "episode_return", "length", "mean_return")
 
 
 def run_standardize_observations(spark: SparkSession, root: str) -> DataFrame:
-    """Z-scored step features with whole-table statistics, clipped to ±10."""
-    f = features(Tables(spark, root))
-    z = agent.standardize(f, agent.fit_scaler(f))
-    return z.select("user_id", "step", *[f"z_{c}" for c in agent.FEATURES])
+    """Z-scored step features with whole-table statistics, clipped to ±10; the statistics are saved."""
+    return standardize_job(spark, root, scratch_location(spark, "scaler"))
 
 
 def standardize_job(spark: SparkSession, root: str, stats_path: str) -> DataFrame:
     """Fit the scaler, save its statistics to ``stats_path`` and return the z-scores."""
-    f = features(Tables(spark, root))
+    f = saved(features(Tables(spark, root)).select("user_id", "step", *agent.FEATURES), scratch_location(spark, "features"))
     stats = agent.fit_scaler(f)
     agent.save_scaler(stats, stats_path)
     saved = spark.read.parquet(stats_path)
@@ -79,7 +79,7 @@ def run_train_workout_policy(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     f = agent.observations(features(t))
     s = agent.rewards(f, agent.latest_actions(t.plan_updates))
-    fitted = policy.train_policy(policy.training_rows(f, s, gamma=0.995))
+    fitted = policy.train_policy(saved(policy.training_rows(f, s, gamma=0.995), scratch_location(spark, "training")))
     return fitted.to_frame(spark)
 
 
@@ -88,6 +88,6 @@ def score_and_publish(spark: SparkSession, root: str, policy_table: DataFrame, s
     from stridelake.operators import policy
     from stridelake.sources.envelopes import append_envelopes
     obs = agent.observations(features(Tables(spark, root)))
-    actions = policy.score_policy(obs, policy.LinearPolicy.from_frame(policy_table))
+    actions = saved(policy.score_policy(obs, policy.LinearPolicy.from_frame(policy_table)), scratch_location(spark, "actions"))
     append_envelopes(policy.action_envelopes(actions), stream_location)
     return actions.select("user_id", "step", *policy.ACTIONS)

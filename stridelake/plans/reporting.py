@@ -8,7 +8,7 @@ import os
 
 from stridelake.operators import advice, report, weekly
 from stridelake.session import scratch_location
-from stridelake.sources.tables import Tables
+from stridelake.sources.tables import Tables, saved
 
 
 def _weekly(t: Tables) -> DataFrame:
@@ -52,7 +52,7 @@ def run_goal_cohort_weekly(spark: SparkSession, root: str) -> DataFrame:
 def weekly_reports_job(spark: SparkSession, root: str, output_dir: str) -> DataFrame:
     """Render every user's page and write the files; returns the written manifest."""
     t = Tables(spark, root)
-    w = _weekly(t)
+    w = saved(_weekly(t), scratch_location(spark, "weekly"))
     pages = report.render_reports(w, advice.recommendations(w, t.users))
     manifest = os.path.join(output_dir, "_manifest")
     report.write_report_files(pages, output_dir).write.mode("errorifexists").parquet(manifest)

@@ -52,8 +52,9 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 def export_parquet(df: DataFrame, path: str, ts_col: str = "event_ts", date_col: str = "event_date",
                    mode: str = "errorifexists") -> None:
     """Write Parquet partitioned by the UTC date of ``ts_col``; ``mode="overwrite"``
-    replaces an earlier export."""
-    df.withColumn(date_col, utc_day(ts_col)).write.mode(mode).partitionBy(date_col).parquet(path)
+    replaces an earlier export. Rows are brought together by date first, large dates
+    in several tasks, so that a date has few files however many tasks read the table."""
+    df.withColumn(date_col, utc_day(ts_col)).hint("rebalance", date_col).write.mode(mode).partitionBy(date_col).parquet(path)
 
 
 def read_parquet_export(spark: SparkSession, path: str, schema: T.StructType,

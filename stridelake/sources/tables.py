@@ -50,6 +50,12 @@ def read_table(spark: SparkSession, name: str, location: str, fmt: str = "parque
     return df
 
 
+def saved(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back: computed once, however many steps follow."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Tables:
     """Lazy accessor for the tables under one root: ``Tables(spark, root).fitness_events``."""
 
