@@ -225,8 +225,11 @@ def unsettled(lists: DataFrame, answer: DataFrame) -> DataFrame:
 
 
 def with_two(lists: DataFrame, draw: int, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of each list's sets with two of them, drawn by hash, where answers differ and sizes fit."""
-    drawn = F.struct(F.xxhash64("shingle", "id", F.lit(draw)).alias("draw"), "id", "n", "answer")
+    """Pairs ``a, b`` of each list's sets with two of them, drawn by hash, where answers differ and sizes fit.
+
+    Draw 0 ranks sets alike in all lists, so that lists of the same sets give the same pairs; in draw 1 each list has its own.
+    """
+    drawn = F.struct(F.xxhash64(*["shingle"] * (draw > 0), "id", F.lit(draw)).alias("draw"), "id", "n", "answer")
     chosen = lists.groupBy("shingle").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high")).where("low.id <> high.id")
     fits = f"answer <> other.answer and n * 100 >= other.n * {percent} and other.n * 100 >= n * {percent}"
     return (lists.join(chosen, "shingle").select("id", "n", "answer", F.explode(F.array("low", "high")).alias("other")).where(fits)
@@ -260,10 +263,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
             .select("doc_id", "n_shingles", "rare", "cells").dropDuplicates(["doc_id"]))
     lists = stored(sets.select("doc_id", "n_shingles", "rare").mapInArrow(entries, "shingle long, id long, n long, place long"), "lists")
 
-    # Two sets per list, other ones for each list, stand for all: linear in the lists' length.
+    # Two sets per list stand for all: linear in the lists' length.
     # A second draw is for the sets that the first has not linked to the rest of their lists.
-    answer = components(linked(with_two(lists.withColumn("answer", F.col("id")), 1, percent), sets, texts, percent))
-    found = linked(with_two(unsettled(lists, answer), 2, percent), sets, texts, percent)
+    answer = components(linked(with_two(lists.withColumn("answer", F.col("id")), 0, percent), sets, texts, percent))
+    found = linked(with_two(unsettled(lists, answer), 1, percent), sets, texts, percent)
     answer = components(as_links(answer).unionAll(found))
 
     # What is left: sets in one list with different answers.
