@@ -68,8 +68,7 @@ def standardize_job(spark: SparkSession, root: str, stats_path: str) -> DataFram
     f = saved(features(Tables(spark, root)).select("user_id", "step", *agent.FEATURES), scratch_location(spark, "features"))
     stats = agent.fit_scaler(f)
     agent.save_scaler(stats, stats_path)
-    saved = spark.read.parquet(stats_path)
-    return agent.standardize(f, saved).select("user_id", "step", *[f"z_{c}" for c in agent.FEATURES])
+    return agent.standardize(f, agent.load_scaler(spark, stats_path)).select("user_id", "step", *[f"z_{c}" for c in agent.FEATURES])
 
 
 def run_train_workout_policy(spark: SparkSession, root: str) -> DataFrame:
