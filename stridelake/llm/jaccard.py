@@ -6,7 +6,8 @@ The join works on inverted lists and skips by relations between sets:
   threshold asks, each has one of its rarest in the other's. Rarity comes from a
   fixed-size count of all shingles. Shingles that no other set has are left out.
 * Lists are skipped by position: entries are matched by size band, and only where the
-  places of the common shingle leave enough behind it to reach the threshold.
+  places of the common shingle leave enough behind it to reach the threshold. The
+  join also weighs 512 parity bits per set, whose differences are members not shared.
 * A set takes over the answers of sets that are very similar to it. Every list first
   compares its sets with a few of them; linked sets then share one answer, their
   component, and only sets with different answers are compared further.
@@ -125,15 +126,16 @@ class Sets:
         return np.unique(self.rare >> np.uint64(24))
 
 
-SIGNATURES = "doc_id long, n_shingles long, name binary, rare binary, cells binary"
+SIGNATURES = "doc_id long, n_shingles long, name binary, rare binary, cells binary, parity array<long>"
 CELLS = 512
 
 
 def signatures(rows: pa.Table, replies: pa.Table, counts: np.ndarray, percent: int, buckets: int) -> pa.Table:
     """One row per document; a set that may have a partner comes with its list entries and cells, once per block.
 
-    ``cells`` counts the shingles by hash. Two sets share no more than the sum of the
-    smaller counts, which rules most pairs out before any set is sent.
+    ``cells`` counts the shingles by hash, in bytes where they suffice. Two sets share no
+    more than the sum of the smaller counts, which rules most pairs out before any set is
+    sent. ``parity`` says which counts are odd.
     """
     out = []
     if rows.num_rows:
@@ -149,11 +151,13 @@ def signatures(rows: pa.Table, replies: pa.Table, counts: np.ndarray, percent: i
             own = entry[cuts[i]:cuts[i + 1]]
             lists = np.column_stack([sets.rare[own].view(np.int64), sets.rare_place[own]]).tobytes() if len(own) else None
             members = (sets.shingle[sets.begin[i]:sets.begin[i] + sets.size[i]] % np.uint64(CELLS)).astype(np.int64)
-            cells = np.bincount(members, minlength=CELLS).astype(np.uint32).tobytes() if len(own) else None
-            out.append((doc, int(sets.size[i]), sets.names[i], lists, cells))
-    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+            cells = np.bincount(members, minlength=CELLS)
+            parity = np.packbits(cells & 1).view(np.int64).tolist() if len(own) else None
+            cells = cells.astype(np.uint8 if cells.max() < 256 else np.uint32).tobytes() if len(own) else None
+            out.append((doc, int(sets.size[i]), sets.names[i], lists, cells, parity))
+    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
     return pa.table([pa.array([row[k] for row in out], kind) for k, kind in enumerate(kinds)],
-                    names=["doc_id", "n_shingles", "name", "rare", "cells"])
+                    names=["doc_id", "n_shingles", "name", "rare", "cells", "parity"])
 
 
 def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,14 +176,18 @@ def both_sides(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other")
 
 
-def alike_pairs(rows: DataFrame, kind: type, percent: int) -> DataFrame:
+def alike_pairs(rows: DataFrame, cells: bool, percent: int) -> DataFrame:
     """Keep the pairs whose sets, or whose cells, allow a similarity of ``percent``."""
+    def numbers(side: pa.Scalar) -> np.ndarray:
+        data = side.as_buffer()
+        return np.frombuffer(data, np.uint64 if not cells else np.uint8 if len(data) == CELLS else np.uint32)
+
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for one, other in zip(batch.column("one"), batch.column("other"), strict=True):
-                x, y = (np.frombuffer(side.as_buffer(), kind) for side in (one, other))
-                if kind is np.uint32:
+                x, y = numbers(one), numbers(other)
+                if cells:
                     common, total = int(np.minimum(x, y).sum()), int(x.sum() + y.sum())
                 else:
                     both = np.concatenate([x, y])
@@ -197,7 +205,7 @@ def linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int, mo
     Only texts of pairs that their cells leave are read again. Their ids are broadcast
     up to ``most_sent``; beyond that the texts are shuffled to them.
     """
-    pairs = stored(alike_pairs(both_sides(pairs, sets, "cells"), np.uint32, percent), "pairs")
+    pairs = stored(alike_pairs(both_sides(pairs, sets, "cells"), True, percent), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     wanted = F.broadcast(wanted) if 2 * pairs.count() <= most_sent else wanted
 
@@ -209,7 +217,7 @@ def linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int, mo
                                                             pa.binary())], ["doc_id", "shingles"])
 
     chosen = texts.join(wanted, "doc_id", "left_semi").mapInArrow(members, "doc_id long, shingles binary").dropDuplicates(["doc_id"])
-    return alike_pairs(both_sides(pairs, chosen, "shingles"), np.uint64, percent)
+    return alike_pairs(both_sides(pairs, chosen, "shingles"), False, percent)
 
 
 def as_links(answer: DataFrame) -> DataFrame:
@@ -260,7 +268,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     signed = stored(by_block.cogroup(shared.groupBy("block")).applyInArrow(sign, SIGNATURES), "shingle-sets")
     named = signed.where("name is not null and doc_id is not null").groupBy("name").agg(F.min("doc_id").alias("first"))
     sets = (signed.where("rare is not null").join(named, "name").where("doc_id = first")
-            .select("doc_id", "n_shingles", "rare", "cells").dropDuplicates(["doc_id"]))
+            .select("doc_id", "n_shingles", "rare", "cells", "parity").dropDuplicates(["doc_id"]))
     lists = stored(sets.select("doc_id", "n_shingles", "rare").mapInArrow(entries, "shingle long, id long, n long, place long"), "lists")
 
     # Two sets per list stand for all: linear in the lists' length.
@@ -271,12 +279,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
 
     # What is left: sets in one list with different answers.
     band = F.floor(F.log(F.col("n").cast("double")) / np.log(100 / percent) + 1e-9)
-    open_ = stored(unsettled(lists, answer).withColumn("band", band), "open-lists")
+    open_ = stored(unsettled(lists, answer).withColumn("band", band).join(sets.select(F.col("doc_id").alias("id"), "parity"), "id"), "open-lists")
     # The smaller set of a pair has more in common, relative to its size, so fewer of its rarest shingles suffice.
     first = open_.where(f"place * (100 + {percent}) <= n * (100 - {percent})")
     right = first.select("shingle", F.col("id").alias("with"), F.col("n").alias("m"), F.col("place").alias("at"),
-                         F.col("answer").alias("own"), F.explode(F.array(*(F.col("band") + k for k in (-1, 0, 1)))).alias("band"))
+                         F.col("answer").alias("own"), F.col("parity").alias("bits"), F.explode(F.array(*(F.col("band") + k for k in (-1, 0, 1)))).alias("band"))
     enough = (100 + percent) * F.least(F.col("n") - F.col("place"), F.col("m") - F.col("at")) >= percent * (F.col("n") + F.col("m"))
+    # Every bit that differs is a member of one set only.
+    apart = sum((F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("bits")[k])) for k in range(CELLS // 64)), F.lit(0))
+    enough &= (100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("m"))
     rest = (open_.join(right, ["shingle", "band"]).where((F.struct("m", "with") < F.struct("n", "id")) & (F.col("answer") != F.col("own")) & enough)
             .select(F.least("id", "with").alias("a"), F.greatest("id", "with").alias("b")).distinct())
     answer = components(as_links(answer).unionAll(linked(rest, sets, texts, percent)))
