@@ -30,6 +30,7 @@ from stridelake.llm.tables import read, share, shared_value, slices, stored, tex
 
 WORDS = 5
 COUNTERS, CHUNK = 1 << 21, 1 << 15
+PIECE = 1 << 18
 FACTOR = np.uint64(0x9E3779B97F4A7C15 - 0x10)  # odd, so that its powers can be undone
 INVERSE = np.uint64(pow(int(FACTOR), -1, 1 << 64))
 BYTES = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -43,6 +44,24 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def word_hashes(x: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each of the words ``x[start:end]``, from running sums over ``PIECE`` bytes at a time."""
+    hashes, first = np.empty(len(start), np.uint64), 0
+    while first < len(start):
+        low = start[first]
+        last = max(first + 1, int(np.searchsorted(end, low + PIECE, side="right")))
+        own, a, b = x[low:end[last - 1]], start[first:last] - low, end[first:last] - low
+        powers = np.full(len(own), FACTOR)
+        powers[0] = 1
+        np.multiply.accumulate(powers, out=powers)
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTES[own] * powers)])
+        powers[1:] = INVERSE
+        np.multiply.accumulate(powers, out=powers)
+        hashes[first:last] = mix((sums[b] - sums[a]) * powers[a] + (b - a).astype(np.uint64))
+        first = last
+    return hashes
+
+
 def shingle_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """``(owner, hash)`` of every text's distinct shingles, ascending.
 
@@ -54,13 +73,7 @@ def shingle_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     edge = np.flatnonzero(space[1:] != space[:-1]) + 1
     edge = np.concatenate([[0], edge]) if len(x) and not space[0] else edge
     start, end = edge[::2], edge[1::2]
-    powers = np.full(len(x), FACTOR)
-    powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTES[x] * powers)])
-    powers[1:] = INVERSE
-    np.multiply.accumulate(powers, out=powers)
-    word = mix((sums[end] - sums[start]) * powers[start] + (end - start).astype(np.uint64))
+    word = word_hashes(x, start, end)
     owner = np.searchsorted(np.cumsum([len(part) + 1 for part in raw]), start, side="right")
     count = np.bincount(owner, minlength=len(texts))
     nth = np.arange(len(word)) - np.repeat(np.cumsum(count) - count, count)
@@ -176,23 +189,18 @@ def both_sides(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other")
 
 
-def alike_pairs(rows: DataFrame, cells: bool, percent: int) -> DataFrame:
-    """Keep the pairs whose sets, or whose cells, allow a similarity of ``percent``."""
-    def numbers(side: pa.Scalar) -> np.ndarray:
+def cells_allow(rows: DataFrame, percent: int) -> DataFrame:
+    """Keep the pairs whose cells allow a similarity of ``percent``."""
+    def counts(side: pa.Scalar) -> np.ndarray:
         data = side.as_buffer()
-        return np.frombuffer(data, np.uint64 if not cells else np.uint8 if len(data) == CELLS else np.uint32)
+        return np.frombuffer(data, np.uint8 if len(data) == CELLS else np.uint32)
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for one, other in zip(batch.column("one"), batch.column("other"), strict=True):
-                x, y = numbers(one), numbers(other)
-                if cells:
-                    common, total = int(np.minimum(x, y).sum()), int(x.sum() + y.sum())
-                else:
-                    both = np.concatenate([x, y])
-                    both.sort()
-                    common, total = int((both[1:] == both[:-1]).sum()), len(both)
+                x, y = counts(one), counts(other)
+                common, total = int(np.minimum(x, y).sum()), int(x.sum()) + int(y.sum())
                 keep.append(100 * common >= percent * (total - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
@@ -205,7 +213,7 @@ def linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int, mo
     Only texts of pairs that their cells leave are read again. Their ids are broadcast
     up to ``most_sent``; beyond that the texts are shuffled to them.
     """
-    pairs = stored(alike_pairs(both_sides(pairs, sets, "cells"), True, percent), "pairs")
+    pairs = stored(cells_allow(both_sides(pairs, sets, "cells"), percent), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     wanted = F.broadcast(wanted) if 2 * pairs.count() <= most_sent else wanted
 
@@ -213,11 +221,13 @@ def linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int, mo
         for ids, part in slices(batches):
             owner, shingle = shingle_sets(part)
             cuts = np.searchsorted(owner, np.arange(len(part) + 1))
-            yield pa.RecordBatch.from_arrays([ids, pa.array([shingle[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)],
-                                                            pa.binary())], ["doc_id", "shingles"])
+            members = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(shingle.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([ids, members], ["doc_id", "shingles"])
 
-    chosen = texts.join(wanted, "doc_id", "left_semi").mapInArrow(members, "doc_id long, shingles binary").dropDuplicates(["doc_id"])
-    return alike_pairs(both_sides(pairs, chosen, "shingles"), False, percent)
+    chosen = texts.join(wanted, "doc_id", "left_semi").mapInArrow(members, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"])
+    common = F.size(F.array_intersect("one", "other")).cast("long")
+    alike = 100 * common >= percent * (F.size("one") + F.size("other") - common)
+    return both_sides(pairs, chosen, "shingles").where(alike).select("a", "b")
 
 
 def as_links(answer: DataFrame) -> DataFrame:
