@@ -57,6 +57,17 @@ def trailing(df: DataFrame, ts_col: str, as_of, days: int, bounded: bool = False
     return df.where(cond)
 
 
+def trailing_first(df: DataFrame, record_key: str, ts_col: str, as_of, days: int) -> DataFrame:
+    """First deliveries whose ``ts_col`` lies in the trailing ``days``.
+
+    Only records with some delivery in that time are deduplicated, so older history
+    stays out of the window's shuffle. Earlier deliveries of those records still count.
+    """
+    recent = trailing(df, ts_col, as_of, days).select(F.col(record_key).alias("_recent")).distinct()
+    candidates = df.join(recent, F.col(record_key).eqNullSafe(F.col("_recent")), "left_semi")
+    return trailing(first_delivery(candidates, record_key), ts_col, as_of, days)
+
+
 def activity_summary(fitness: DataFrame, as_of=DEFAULT_AS_OF, days: int = 7) -> DataFrame:
     """Recent step average (trailing ``days`` of steps, integer-divided by ``days``) and
     favourite activity per user.
@@ -64,7 +75,7 @@ def activity_summary(fitness: DataFrame, as_of=DEFAULT_AS_OF, days: int = 7) ->
     Both come from one ``(user, activity)`` aggregate of the trailing events, so
     the window is scanned once.
     """
-    recent = trailing(first_delivery(fitness, "event_id"), "event_ts", as_of, days)
+    recent = trailing_first(fitness, "event_id", "event_ts", as_of, days)
     per_act = recent.groupBy("user_id", clean_activity("activity_type").alias("activity")).agg(
         F.sum("step_increment").alias("steps"), F.count(F.lit(1)).alias("n"))
     known = F.col("activity").isNotNull()
@@ -103,7 +114,7 @@ def latest_feedback(feedback: DataFrame) -> DataFrame:
 
 def recent_nutrition(nutrition: DataFrame, as_of=DEFAULT_AS_OF, days: int = 3) -> DataFrame:
     """Each user's logs of the trailing ``days``, ordered by time then id."""
-    logs = trailing(first_delivery(nutrition, "log_id"), "log_ts", as_of, days)
+    logs = trailing_first(nutrition, "log_id", "log_ts", as_of, days)
     item = F.struct("log_ts", "log_id", "meal_type", "calories", "protein_g", "carbs_g", "fat_g")
     return logs.groupBy("user_id").agg(F.array_sort(F.collect_list(item)).alias("recent_nutrition"))
 

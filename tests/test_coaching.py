@@ -38,3 +38,14 @@ def test_trailing_window_is_inclusive(spark):
                                       "step_increment int, event_ts timestamp")
     got = context.activity_summary(fit, dt.datetime(2026, 4, 27)).first()
     assert (got.recent_steps_avg, got.favorite_activity) == (2, "walking")
+
+
+def test_first_delivery_outside_the_window_still_counts(spark):
+    recent, old = dt.datetime(2026, 4, 25), dt.datetime(2026, 4, 1)
+    rows = [("e1", "2-0", "u", "running", 70, recent), ("e1", "1-0", "u", "running", 70, old),
+            ("e2", "1-0", "u", "walking", 14, recent), ("e2", "2-0", "u", "walking", 700, old),
+            (None, "3-0", "u", "cycling", 7, recent), ("e3", "3-0", "u", "rowing", 7000, old)]
+    fit = spark.createDataFrame(rows, "event_id string, entry_id string, user_id string, activity_type string, "
+                                      "step_increment int, event_ts timestamp")
+    got = context.trailing_first(fit, "event_id", "event_ts", dt.datetime(2026, 4, 27), 7).collect()
+    assert sorted(row.step_increment for row in got) == [7, 14]
