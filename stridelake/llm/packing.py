@@ -53,7 +53,7 @@ class WordEncoder:
         for start in range(0, len(words), 1000):
             some = words[start:start + 1000]
             joined = BETWEEN.join("" if w in alone else w for w in some)
-            ids = pack(self.library.encode(joined, add_special_tokens=False).ids)
+            ids = pack(self.library.encode_batch_fast([joined], add_special_tokens=False)[0].ids)
             yield from (alone.get(w, own) for w, own in zip(some, split_ids(ids, mark.to_bytes(4, "little")), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
