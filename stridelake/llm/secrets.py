@@ -35,14 +35,27 @@ FEATURES = ["length", "class_changes", "digits", "upper", "repeats", "vowel_pair
             "key_word_after", "assigned", "quoted", "issued_form"]
 
 
+def places(text: Column, pattern: str) -> Column:
+    """``value, start`` of every match of ``pattern``, in order.
+
+    Starts are running lengths of the matches and of the text between them.
+    """
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    steps = F.zip_with(found, F.slice(F.split(text, pattern), 1, F.size(found)),
+                       lambda value, gap: F.struct(value.alias("value"), F.length(gap).alias("gap")))
+    first = F.struct(F.lit(1).alias("at"), F.array().cast("array<struct<value:string,start:int>>").alias("out"))
+    return F.aggregate(steps, first, lambda done, step: F.struct(
+        (done["at"] + step["gap"] + F.length(step["value"])).alias("at"),
+        F.array_append(done["out"], F.struct(step["value"].alias("value"), (done["at"] + step["gap"]).alias("start"))).alias("out"),
+    ), lambda done: done["out"])
+
+
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, value, start, before, after``: each distinct candidate of a text at its first place."""
-    found = F.expr(f"transform(array_distinct(regexp_extract_all(text, r'{CANDIDATE}', 0)), "
-                   "c -> named_struct('value', c, 'start', instr(text, c)))")
+    """``doc_id, value, start, before, after``: each candidate of a text at each of its places."""
     near = F.expr("transform(found, c -> named_struct('value', c.value, 'start', c.start, "
                   f"'before', substring(text, greatest(1, c.start - {NEAR}), least({NEAR}, c.start - 1)), "
                   f"'after', substring(text, c.start + length(c.value), {NEAR})))")
-    return (texts_of(docs, id_col, text_col).withColumn("found", found).where(F.size("found") > 0)
+    return (texts_of(docs, id_col, text_col).withColumn("found", places(F.col("text"), CANDIDATE)).where(F.size("found") > 0)
             .select("doc_id", F.explode(near).alias("c")).select("doc_id", "c.*"))
 
 
@@ -82,7 +95,7 @@ def train(labelled: DataFrame, rows_per_class: int = 5000, trees: int = 40) -> P
 
     ``labelled`` has the columns of ``with_features`` and ``label``. None if a class is missing.
     """
-    draw = F.xxhash64("doc_id", "value")
+    draw = F.xxhash64("doc_id", "value", "start")
     columns = [*FEATURES, "label"]
     drawn = [labelled.where(F.col("label") == kind).orderBy(draw, "start").limit(rows_per_class).select(columns) for kind in (0.0, 1.0)]
     rows = stored(drawn[0].unionAll(drawn[1]).coalesce(1), "secret-labels")
@@ -103,7 +116,7 @@ def secret_chance(findings: DataFrame, model: PipelineModel | None) -> DataFrame
 
 
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, value, start, probability`` of every candidate in every whole text.
+    """``doc_id, value, start, probability`` of every candidate in every whole text, one row for each place.
 
     ``labelled`` holds findings that people have judged (``doc_id, value, start, before, after,
     label``); without it, rules label the findings of ``docs`` that they settle. Null and
@@ -115,7 +128,10 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
 
 
 def redact(docs: DataFrame, least: float = 0.5, mask: str = "[SECRET]") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mask``, wherever it stands; all other columns as they are."""
+    """``docs`` with every secret in ``text`` replaced by ``mask``; all other columns as they are.
+
+    A value that is a secret at one of its places is masked wherever it stands.
+    """
     secrets = (find_secrets(docs).where(F.col("probability") >= least).groupBy("doc_id")
                .agg(F.sort_array(F.collect_set("value"), asc=False).alias("_secrets")).withColumnRenamed("doc_id", "_of"))
     hidden = F.aggregate("_secrets", F.col("text"), lambda text, value: F.replace(text, value, F.lit(mask)))
@@ -125,7 +141,7 @@ def redact(docs: DataFrame, least: float = 0.5, mask: str = "[SECRET]") -> DataF
 
 
 def run_secret_scan(spark: SparkSession, root: str) -> DataFrame:
-    """All candidates in the documents, with the chance of being a secret; values as digests."""
+    """All candidates in the documents, at each place, with the chance of being a secret; values as digests."""
     return find_secrets(read(spark, root, "documents")).select(
         "doc_id", "start", F.length("value").cast("long").alias("length"), F.sha2("value", 256).alias("value_sha256"),
         "probability", (F.col("probability") >= 0.5).alias("is_secret"))

@@ -149,6 +149,18 @@ def test_secrets_are_masked_and_other_text_stays(spark):
     assert got[302].text == "password=[SECRET] again [SECRET]"
 
 
+def test_secrets_are_judged_at_every_place(spark):
+    """All credentials here are made up."""
+    def fake(i):
+        return hashlib.sha1(str(i).encode()).hexdigest()
+    rows = [(i, f'😀 see /files/{fake(i)}/index.html then token = "{fake(i)}" and token = "{fake(i)}"', "x") for i in range(40)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    found = {(row.doc_id, row.start) for row in secrets.find_secrets(table).collect() if row.value == fake(row.doc_id)}
+    assert found == {(i, m.start() + 1) for i, text, _ in rows for m in re.finditer(r"(?<=\")" + fake(i), text)}
+    got = rows_of(secrets.redact(table))
+    assert all(fake(i) not in got[i].text and got[i].text.count("[SECRET]") >= 2 for i in range(40))
+
+
 @pytest.mark.parametrize("operator", [
     substrings.remove_repeats, jaccard.near_duplicates, secrets.find_secrets,
     lambda df: token_counts.count_tokens(df, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))])
