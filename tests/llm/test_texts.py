@@ -149,6 +149,24 @@ def test_secrets_are_masked_and_other_text_stays(spark):
     assert got[302].text == "password=[SECRET] again [SECRET]"
 
 
+def test_assigned_secrets_of_any_form_are_masked(spark):
+    """All credentials here are made up."""
+    def fake(i):
+        return hashlib.sha1(str(i).encode()).hexdigest()
+    hidden = [('password = "Tr0ub4dor&3!" and Tr0ub4dor&3!', 'password = "[SECRET]" and [SECRET]'),
+              ("DB_PASSWORD=hunter2, x", "DB_PASSWORD=[SECRET], x"),
+              ('{"api_key": "QwErTzUiOpAsDfGhJkLy"}', '{"api_key": "[SECRET]"}'),
+              (r'{\"password\": \"k9$\E(x\"}', r'{\"password\": \"[SECRET]\"}'),
+              ("my-app-2024-password: 'four plain words here'", "my-app-2024-password: '[SECRET]'"),
+              ('pwd = "river" by the river', 'pwd = "[SECRET]" by the river')]
+    same = ['password = "" other = "x"', "password: ${DB_PASSWORD}", "token = None", "the author: Ann", "a password\nis needed"]
+    rows = [(i, f'set token = "{fake(i)}" now', "x") for i in range(60)]
+    rows += [(100 + i, f"call 49622512{i:08d} or see /files/report2026section{i:04d}/index", "x") for i in range(60)]
+    rows += [(200 + i, text, "x") for i, text in enumerate([text for text, _ in hidden] + same)]
+    got = rows_of(secrets.redact(spark.createDataFrame(rows, SCHEMA)))
+    assert [got[200 + i].text for i in range(len(hidden) + len(same))] == [text for _, text in hidden] + same
+
+
 def test_secrets_are_judged_at_every_place(spark):
     """All credentials here are made up."""
     def fake(i):
