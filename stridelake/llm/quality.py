@@ -3,7 +3,9 @@
 A Zstandard dictionary is built from texts labelled good and another from texts
 labelled bad. A text is compressed with each; the difference of the two sizes,
 over their sum, is calibrated to the probability that the text is good.
-Training uses a bounded sample of labelled rows, scoring every whole text.
+Training uses a bounded sample of labelled rows, scoring every whole text. A dictionary
+only helps with the start of what it compresses, so long texts are compressed in
+windows of the length that the calibration has seen.
 """
 
 from __future__ import annotations
@@ -21,19 +23,27 @@ from stridelake.llm.tables import id_and, read, share, shared_value, slices, tex
 
 LEVEL = 3
 FOLDS = 5
+WINDOW = 2048  # characters compressed at a time
 
 
 class Dictionaries:
     """The two dictionaries, ready to compress; built once per task."""
 
-    def __init__(self, good: bytes, bad: bytes):
+    def __init__(self, good: bytes, bad: bytes, window: int = WINDOW):
+        self.window = window
         self.compress = [zstandard.ZstdCompressor(
             level=LEVEL, dict_data=zstandard.ZstdCompressionDict(data), write_content_size=False,
             write_checksum=False, write_dict_id=False).compress for data in (good, bad)]
 
     def difference(self, text: str) -> float:
-        """(bad - good) / (bad + good) of the compressed sizes: above 0, the good dictionary helps more."""
-        good, bad = (len(compress(text.encode())) for compress in self.compress)
+        """(bad - good) / (bad + good) of the compressed sizes: above 0, the good dictionary helps more.
+
+        The sizes are sums over windows that cover the whole text and differ by one character at most.
+        """
+        count = max(1, -(-len(text) // self.window))
+        ends = [len(text) * i // count for i in range(count + 1)]
+        parts = [text[start:end].encode() for start, end in zip(ends, ends[1:])]
+        good, bad = (sum(len(compress(part)) for part in parts) for compress in self.compress)
         return (bad - good) / (bad + good)
 
 
@@ -43,6 +53,7 @@ class QualityModel:
     bad: bytes
     slope: float
     intercept: float
+    window: int = WINDOW
 
     def probability(self, difference: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * difference + self.intercept, -500, 500)))
@@ -69,7 +80,7 @@ def calibrate(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float,
 
 
 def train(docs: DataFrame, labels: DataFrame, label_col: str = "quality", rows_per_class: int = 4000,
-          window_chars: int = 2048, dictionary_bytes: int = 64_000) -> QualityModel:
+          window_chars: int = WINDOW, dictionary_bytes: int = 64_000) -> QualityModel:
     """Fit on at most ``rows_per_class`` labelled texts of each class, a window of each.
 
     ``labels`` holds ``doc_id`` and ``label_col`` (1 good, 0 bad; null is unlabelled). Rows are
@@ -99,12 +110,12 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "quality", rows_p
             built.append(zstandard.train_dictionary(size, parts).as_bytes())
         except zstandard.ZstdError:  # too little text to select from: all of it is the dictionary
             built.append(b"".join(parts)[-dictionary_bytes:] or b"\n" * 8)
-    measure = Dictionaries(*built).difference
+    measure = Dictionaries(*built, window_chars).difference
     kept = [(measure(text), value) for value in (1, 0) for text in texts[value][::4]]
     x, y = np.array(kept, float).T
     weight = np.where(y == 1, totals[1] / (y == 1).sum(), totals[0] / (y == 0).sum())
     slope, intercept = calibrate(x, y, weight * len(y) / weight.sum())
-    return QualityModel(*built, float(slope), float(intercept))
+    return QualityModel(*built, float(slope), float(intercept), window_chars)
 
 
 def score(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -114,7 +125,7 @@ def score(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = shared_value(shared)
-        measure = Dictionaries(fitted.good, fitted.bad).difference
+        measure = Dictionaries(fitted.good, fitted.bad, fitted.window).difference
         for ids, texts in slices(batches):
             scores = fitted.probability(np.fromiter(map(measure, texts), float, len(texts)))
             yield pa.RecordBatch.from_arrays([ids, pa.array(scores)], ["doc_id", "score"])
@@ -128,7 +139,7 @@ def accept(docs: DataFrame, model: QualityModel, least: float = 0.3, text_col: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = shared_value(shared)
-        measure = Dictionaries(fitted.good, fitted.bad).difference
+        measure = Dictionaries(fitted.good, fitted.bad, fitted.window).difference
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)

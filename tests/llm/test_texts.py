@@ -149,6 +149,19 @@ def test_secrets_are_masked_and_other_text_stays(spark):
     assert got[302].text == "password=[SECRET] again [SECRET]"
 
 
+def test_quality_of_long_texts_is_that_of_their_parts(spark):
+    rng = random.Random(2)
+    words = [["".join(rng.choices(letters, k=rng.randint(3, 9))) for _ in range(3000)] for letters in ("abcdefghij", "abcdefghijk")]
+    def text(good, count):
+        return " ".join(rng.choices(words[1 - good], k=count))
+    table = spark.createDataFrame([(i, text(i % 2, 250), i % 2) for i in range(400)], "doc_id long, text string, quality int")
+    model = quality.train(table, table)
+    measure = quality.Dictionaries(model.good, model.bad).difference
+    for good in (0, 1):
+        short, long = (np.mean([measure(text(good, count)) for _ in range(20)]) for count in (250, 25_000))
+        assert abs(long - short) < 0.2 * abs(short)
+
+
 def test_assigned_secrets_of_any_form_are_masked(spark):
     """All credentials here are made up."""
     def fake(i):
