@@ -25,10 +25,18 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     return quality.accept(docs, quality.train(docs, read(spark, root, "labels")))
 
 
+def drop_repeated_rows(docs: DataFrame) -> DataFrame:
+    """Keep one of the rows that are equal in id and text; only rows whose id occurs again are compared."""
+    again = stored(docs.groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("_rows")).where("_rows > 1"), "repeated-ids")
+    marked = docs.join(again, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    repeated = marked.where("_rows is not null").dropDuplicates(["doc_id", "text"])
+    return marked.where("_rows is null").unionAll(repeated).select(docs.columns)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near duplicates."""
+    """Keep one document, that with the smallest id, of each group of near duplicates, and only one row of it."""
     others = jaccard.near_duplicates(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return drop_repeated_rows(docs).join(others, "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from stridelake.llm import byte_bpe, fingerprints, jaccard, packing, quality, secrets, substrings, token_counts
 from stridelake.llm.tables import vocabulary
 
@@ -93,6 +94,15 @@ def test_near_duplicates_match_all_pairs(docs):
     assert {i: (row.n_shingles, row.component_id) for i, row in got.items()} == {i: (len(sets[i]), label[i]) for i in sets}
 
 
+def test_repeated_rows_are_kept_once(spark):
+    one, two = "a river under the old stone bridge", "light falls on quite another page of it"
+    rows = [(1, one, "x"), (1, one, "x"), (1, two, "x"), (2, one, "x"), (3, "alone", None), (None, None, "x"), (None, None, "x")]
+    got = corpus_pipeline.drop_repeated_rows(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(map(str, got)) == sorted({str(row) for row in spark.createDataFrame(rows, SCHEMA).collect()})
+    copies = spark.createDataFrame([(1, one, "x"), (1, one, "x"), (2, one, "x")], SCHEMA)
+    assert [tuple(row) for row in corpus_pipeline.drop_near_duplicates(spark, copies, "").collect()] == [(1, one, "x")]
+
+
 def test_packed_sequences_hold_every_token_once(docs):
     path = vocabulary("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
