@@ -56,41 +56,48 @@ def test_daily_steps_stream_restart(spark, scratch_dir, reverse):
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
 
 
-def test_feature_stream_equals_batch_with_restart(spark, scratch_dir):
-    """Fitness split over files, one file a batch, stopped and resumed; signals stream too."""
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_feature_stream_takes_its_inputs_in_any_order(spark, scratch_dir, shuffled):
+    """All three inputs cut into files, one file of each a batch, stopped and resumed in between."""
     from stridelake.streaming import features
     t = Tables(spark, sf_dir("0.01"))
-    src = os.path.join(scratch_dir, "src")
-    files = _split(spark, t.fitness_events, src, parts=4)
-    stage = os.path.join(scratch_dir, "stage")
-    os.makedirs(stage)
-    sig = {}
-    for name in ("feedback_events", "sleep_sessions"):
-        sig[name] = os.path.join(scratch_dir, name)
-        t.get(name).write.parquet(os.path.join(sig[name], "part=0"))
+    names = ["fitness_events", "feedback_events", "sleep_sessions"]
+    for i, name in enumerate(names):
+        table = t.get(name)
+        order = F.xxhash64("entry_id", F.lit(i)) if shuffled else F.struct(*entry_order("entry_id"))
+        (table.withColumn("_o", order).repartitionByRange(4, "_o").drop("_o").write.parquet(os.path.join(scratch_dir, name)))
     out, ck = os.path.join(scratch_dir, "feat"), os.path.join(scratch_dir, "ck")
-    for group in (files[:2], files[2:]):
-        for name in group:
-            os.symlink(os.path.join(src, name), os.path.join(stage, name))
-        fit = rollups.fact_stream(spark, stage, t.fitness_events.schema, max_files_per_trigger=1)
-        fb = rollups.fact_stream(spark, sig["feedback_events"], t.feedback_events.schema)
-        sl = rollups.fact_stream(spark, sig["sleep_sessions"], t.sleep_sessions.schema)
-        rollups.drain(features.start(spark, fit, fb, sl, out, ck, trigger={"availableNow": True}))
-    got = features.read_newest(spark, out)
-    want = agent.step_features(t.fitness_events, t.feedback_events, t.sleep_sessions) \
-        .select(*features.OUTPUT.fieldNames())
+    for group in ("part-0000[01]*", "part-*"):
+        streams = [rollups.fact_stream(spark, os.path.join(scratch_dir, name), t.get(name).schema, path_glob=group, max_files_per_trigger=1)
+                   for name in names]
+        rollups.drain(features.start(spark, *streams, out, ck, trigger={"availableNow": True}))
+    got = features.FeatureStore(out).read(spark)
+    want = agent.step_features(t.fitness_events, t.feedback_events, t.sleep_sessions).select(*features.OUTPUT.fieldNames())
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_feature_state_late_event_renumbers_suffix(spark):
-    """A late event inside the buffer shifts later steps; the newest rows win."""
-    from stridelake.streaming.features import _features
-    s = {"count": 2, "hr": [100.0, 80.0], "steps": [1.0, 2.0], "ex": 4.0, "sq": None, "buffer": [
-        [10, 1, "e3", 90.0, 3.0, None, None, [1, 0]], [20, 0, "f1", None, None, 6.0, None, [2, 0]],
-        [30, 1, "e4", None, 5.0, None, None, [3, 0]]]}
-    rows = _features("u", s, 29, 100)
-    assert list(rows.step) == [3, 4] and list(rows.exertion) == [4.0, 6.0]
-    assert list(rows.avg_hr) == [90.0, 67.5]
+def test_an_earlier_delivery_moves_or_removes_a_step(spark, scratch_dir):
+    """Made-up records: a later batch brings first deliveries with another day, and one without a time."""
+    import datetime as dt
+    from stridelake.streaming import features
+    day = lambda d, h=9: dt.datetime(2026, 3, d, h)
+    fit = "event_id string, entry_id string, user_id string, heart_rate_bpm int, step_increment int, event_ts timestamp"
+    fb = spark.createDataFrame([("f1", "7-0", "u", 5, day(2, 12)), ("f2", "8-0", "u", None, day(4))],
+                               "feedback_id string, entry_id string, user_id string, perceived_exertion int, event_ts timestamp")
+    sl = spark.createDataFrame([("s1", "9-0", "u", 80.0, day(3, 7))], "session_id string, entry_id string, user_id string, quality double, end_ts timestamp")
+    batches = [[("a", "20-0", "u", 100, 10, day(2)), ("b", "21-0", "u", 90, 20, day(3)), ("c", "22-0", "u", 80, 30, day(5))],
+               [("a", "5-0", "u", 60, 1, day(4, 8)), ("b", "30-0", "u", 1, 1, day(9)), ("d", "6-0", "u", None, None, day(1))],
+               [("c", "4-0", "u", 80, 30, None), ("e", "40-0", "v", 50, 5, day(5))]]
+    store = features.FeatureStore(scratch_dir, window_size=2)
+    for i, rows in enumerate(batches):
+        events = spark.createDataFrame(rows, fit)
+        store(features.timeline(events, fb.limit(i), sl.limit(i)), i)
+        store(features.timeline(events, fb.limit(i), sl.limit(i)), i)  # a batch may run again
+    everything = spark.createDataFrame(sum(batches, []), fit)
+    want = agent.step_features(everything, fb, sl, window_size=2).select(*features.OUTPUT.fieldNames())
+    got = store.read(spark)
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert [(r.user_id, r.event_id) for r in got.orderBy("user_id", "step").collect()] == [("u", "d"), ("u", "b"), ("u", "a"), ("v", "e")]
 
 
 def test_daily_meal_cap_stream_equals_batch(spark, scratch_dir):
