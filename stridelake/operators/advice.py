@@ -23,6 +23,18 @@ def _rule(order: int, code: str, value) -> F.Column:
                     value.cast("double").alias("value"))
 
 
+def fired_rules(has_data: F.Column, workouts: F.Column, quality: F.Column, steps: F.Column, min_workouts: int = 3,
+                min_sleep: float = 0.7, min_steps: int = 5000) -> F.Column:
+    """The rules that one week's figures fire, in order; ``all_good`` or ``no_data`` alone where none does."""
+    fired = F.array_compact(F.array(
+        F.when(workouts < min_workouts, _rule(1, "low_workouts", workouts)),
+        F.when(quality < min_sleep, _rule(2, "low_sleep", quality)),
+        F.when(steps < min_steps, _rule(3, "low_steps", (steps / F.greatest(workouts, F.lit(1))).cast("bigint"))),
+    ))
+    return (F.when(~has_data, F.array(_rule(0, NO_DATA, F.lit(None))))
+            .when(F.size(fired) == 0, F.array(_rule(0, ALL_GOOD, F.lit(None)))).otherwise(fired))
+
+
 def recommendations(weekly: DataFrame, users: DataFrame | None = None, min_workouts: int = 3,
                     min_sleep: float = 0.7, min_steps: int = 5000) -> DataFrame:
     """Ordered advice rules on each user's newest week, one row per fired rule.
@@ -35,14 +47,8 @@ def recommendations(weekly: DataFrame, users: DataFrame | None = None, min_worko
     latest = latest_week(weekly)
     if users is not None:
         latest = latest.join(users.select("user_id").distinct(), "user_id", "full")
-    wc, q, steps = F.col("workout_count"), F.col("avg_sleep_quality"), F.col("step_increment")
-    fired = F.array_compact(F.array(
-        F.when(wc < min_workouts, _rule(1, "low_workouts", wc)),
-        F.when(q < min_sleep, _rule(2, "low_sleep", q)),
-        F.when(steps < min_steps, _rule(3, "low_steps", (steps / F.greatest(wc, F.lit(1))).cast("bigint"))),
-    ))
-    fired = (F.when(F.col("week_start").isNull(), F.array(_rule(0, NO_DATA, F.lit(None))))
-             .when(F.size(fired) == 0, F.array(_rule(0, ALL_GOOD, F.lit(None)))).otherwise(fired))
+    fired = fired_rules(F.col("week_start").isNotNull(), F.col("workout_count"), F.col("avg_sleep_quality"),
+                        F.col("step_increment"), min_workouts, min_sleep, min_steps)
     return latest.select("user_id", "week_start", F.inline(fired)).select("user_id", "week_start", F.col("rule_order").cast("int"), "rule_code", "value")
 
 

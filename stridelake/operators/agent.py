@@ -134,15 +134,16 @@ def latest_actions(plan_updates: DataFrame) -> DataFrame:
 
 
 def rewards(features: DataFrame, actions: DataFrame, size_penalty: float = 0.5,
-            improvement_bonus: float = 0.2) -> DataFrame:
+            improvement_bonus: float = 0.2, keep: tuple[str, ...] = ()) -> DataFrame:
     """``-0.5 * |action| + 0.2 * (Δexertion + Δsleep_quality)`` per step with an action.
 
     Deltas are against the previous step of the same episode (0 at its first step).
+    Columns named in ``keep`` come along.
     """
     w = _episode_window(features)
     same = F.lag("episode").over(w) == F.col("episode")
     prev = features.select(
-        "user_id", "step", "episode", "episode_step", "exertion", "sleep_quality",
+        "user_id", "step", "episode", "episode_step", "exertion", "sleep_quality", *keep,
         F.when(same, F.lag("exertion").over(w)).otherwise(F.lit(0.0)).alias("prev_exertion"),
         F.when(same, F.lag("sleep_quality").over(w)).otherwise(F.lit(0.0)).alias("prev_sleep_quality"))
     j = prev.join(actions, ["user_id", "step"])
@@ -150,7 +151,23 @@ def rewards(features: DataFrame, actions: DataFrame, size_penalty: float = 0.5,
               + improvement_bonus * ((F.col("exertion") - F.col("prev_exertion"))
                                      + (F.col("sleep_quality") - F.col("prev_sleep_quality"))))
     return j.select("user_id", "step", "episode", "episode_step", reward.alias("reward"),
-                    "delta_intensity", "delta_duration")
+                    "delta_intensity", "delta_duration", *keep)
+
+
+def transitions(features: DataFrame, actions: DataFrame, window_size: int = WINDOW_SIZE, gamma: float = 0.995) -> DataFrame:
+    """What the agent saw, did and earned at every logged action, and what it saw next.
+
+    ``next_obs`` is the step's own observation, ``obs`` the one before it in the episode,
+    whether or not an action was logged there; an episode starts with zeros.
+    """
+    seen = observations(features, window_size)
+    before = F.when(F.col("episode_step") > 1, F.lag("obs").over(_episode_window(seen)))
+    nothing = F.array_repeat(F.lit(0.0).cast("float"), window_size * len(FEATURES))
+    both = seen.withColumn("before", F.coalesce(before, nothing))
+    logged = rewards(both, actions, keep=("before", "obs", "terminated"))
+    return discounted_returns(logged, gamma).select(
+        "user_id", "step", "episode", "episode_step", F.col("before").alias("obs"), "delta_intensity", "delta_duration", "reward",
+        F.col("obs").alias("next_obs"), "terminated", "return_to_go")
 
 
 def cumulative_reward(scored: DataFrame, num_steps: int = MAX_EPISODE_STEPS) -> DataFrame:
@@ -283,6 +300,20 @@ FROM hist"""
 STEP_REWARDS_SQL = "WITH " + STEP_FEATURES_CTES + """
 SELECT user_id, step, episode, episode_step, reward FROM rewards"""
 
+AGENT_TRANSITIONS_SQL = "WITH " + STEP_FEATURES_CTES + """,
+hist AS (SELECT user_id, step, episode,
+                flatten(list([avg_hr, avg_step, exertion, sleep_quality, nutrition_score]) OVER (
+                  PARTITION BY user_id, episode ORDER BY step ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)) AS flat
+         FROM feat),
+o AS (SELECT user_id, step, episode, CAST(list_concat(list_transform(range(150 - len(flat)), lambda i: 0.0), flat) AS FLOAT[]) AS obs FROM hist),
+p AS (SELECT *, lag(obs) OVER (PARTITION BY user_id, episode ORDER BY step) AS before FROM o)
+SELECT r.user_id, r.step, r.episode, r.episode_step,
+       coalesce(p.before, CAST(list_transform(range(150), lambda i: 0.0) AS FLOAT[])) AS obs,
+       a.di AS delta_intensity, a.dd AS delta_duration, r.reward, p.obs AS next_obs, r.episode_step = 100 AS terminated,
+       sum(r.reward * pow(0.995, r.episode_step)) OVER (PARTITION BY r.user_id, r.episode ORDER BY r.step
+         ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) / pow(0.995, r.episode_step) AS return_to_go
+FROM rewards r JOIN p USING (user_id, step) JOIN acts a USING (user_id, step)"""
+
 CUMULATIVE_REWARD_SQL = "WITH " + STEP_FEATURES_CTES + """
 SELECT user_id, step, episode, episode_step,
        sum(reward) OVER (PARTITION BY user_id, episode ORDER BY episode_step

@@ -13,8 +13,12 @@ with no Python in the hot path.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,3 +95,56 @@ def train_policy(rows: DataFrame, reg_param: float = 1e-3) -> LinearPolicy:
         intercepts.append(float(model.intercept))
         coefs.append([float(x) for x in model.coefficients.toArray()])
     return LinearPolicy(intercepts, coefs)
+
+
+def scaling_of(transitions: DataFrame) -> dict[str, list[float]]:
+    """Mean and population variance of every observation value, the latter exactly 0 where the value never changes."""
+    wanted = Summarizer.metrics("mean", "variance", "min", "max", "count").summary(feature_vector("obs"))
+    found = transitions.select(wanted.alias("s")).select("s.*").first()
+    constant = found["min"].toArray() == found["max"].toArray()
+    variance = found["variance"].toArray() * (found["count"] - 1) / max(found["count"], 1)
+    return {"means": found["mean"].toArray().tolist(), "variances": np.where(constant, 0.0, variance).tolist()}
+
+
+def fit_coefficients(transitions: DataFrame, penalty: float = 0.01, clip: float = 10.0, epsilon: float = 1e-8) -> DataFrame:
+    """``action, intercept, coefficients, n_rows, means, variances``: the policy that logged returns favour.
+
+    Each logged action weighs e to the power of its advantage, which is its return
+    compared with the mean at that place in an episode, in standard deviations of all
+    returns. The coefficients minimise the weighted mean squared error plus ``penalty``
+    times the sum of their squares, on scaled and clipped observation values. Tasks
+    only add up products of the columns, so one small system of equations remains.
+    An empty log gives a policy of zeros.
+    """
+    spark = transitions.sparkSession
+    spread = transitions.agg(F.stddev_pop("return_to_go")).first()[0]
+    if spread is None:
+        return spark.createDataFrame([(a, 0.0, [], 0, [], []) for a in ACTIONS], FITTED)
+    scaling = scaling_of(transitions)
+    means, variances = (np.array(scaling[name]) for name in ("means", "variances"))
+    usual = transitions.groupBy("episode_step").agg(F.avg("return_to_go").alias("usual"))
+    advantage = (F.col("return_to_go") - F.col("usual")) / spread if spread else F.lit(0.0)
+    rows = transitions.join(usual, "episode_step").select(F.exp(advantage).alias("weight"), "obs", *ACTIONS)
+    width = len(means) + 1 + len(ACTIONS)
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, count = np.zeros((width, width)), 0
+        for batch in batches:
+            x = batch.column("obs").flatten().to_numpy().reshape(batch.num_rows, -1)
+            scaled = np.where(variances > 0, np.clip((x - means) / np.sqrt(variances + epsilon), -clip, clip), 0.0)
+            table = np.column_stack([np.ones(len(x)), scaled, *(batch.column(name).to_numpy() for name in ACTIONS)])
+            total += table.T @ (batch.column("weight").to_numpy()[:, None] * table)
+            count += len(x)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(width * width + 1)), pa.array(np.append(total.ravel(), float(count)))], ["place", "value"])
+
+    summed = dict(rows.mapInArrow(products, "place long, value double").groupBy("place").sum("value").collect())
+    total = np.array([summed[i] for i in range(width * width)]).reshape(width, width) / summed[0]
+    n = len(means) + 1
+    system = total[:n, :n] + penalty * np.diag([0.0] + [1.0] * (n - 1))
+    solved = np.linalg.solve(system, total[:n, n:])
+    solved[1:][variances == 0] = 0.0
+    return spark.createDataFrame([(a, float(solved[0, i]), solved[1:, i].tolist(), int(summed[width * width]), scaling["means"], scaling["variances"])
+                                  for i, a in enumerate(ACTIONS)], FITTED)
+
+
+FITTED = "action string, intercept double, coefficients array<double>, n_rows long, means array<double>, variances array<double>"

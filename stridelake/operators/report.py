@@ -39,7 +39,10 @@ def html_escape(c: Column) -> Column:
 
 def safe_file_name(user_id: Column) -> Column:
     """A name of its own for every id: characters unsafe in file names are percent-encoded."""
-    return F.concat(F.replace(F.url_encode(user_id), F.lit("*"), F.lit("%2A")), F.lit("_weekly.html"))
+    name = F.url_encode(user_id)
+    for left, encoded in (("*", "%2A"), (".", "%2E"), ("+", "%20")):
+        name = F.replace(name, F.lit(left), F.lit(encoded))
+    return F.concat(name, F.lit("_weekly.html"))
 
 
 def _num(c: Column, is_float: bool) -> Column:
@@ -73,10 +76,10 @@ def render_reports(weekly: DataFrame, recs: DataFrame, as_of=None) -> DataFrame:
                      F.lit("</table>"))
     cards = kpi_cards(weekly).select(
         "user_id", F.concat(F.lit('<div class="cards">'),
-                            F.concat(F.lit("<span>Workouts: "), F.col("workouts"), F.lit("</span>")),
-                            F.concat(F.lit("<span>Total steps: "), F.col("steps"), F.lit("</span>")),
-                            F.concat(F.lit("<span>Avg heart rate: "), F.col("avg_hr"), F.lit("</span>")),
-                            F.concat(F.lit("<span>Avg duration (min): "), F.col("minutes"), F.lit("</span>")),
+                            F.concat(F.lit("<span>Sessions trained: "), F.col("workouts"), F.lit("</span>")),
+                            F.concat(F.lit("<span>Steps walked: "), F.col("steps"), F.lit("</span>")),
+                            F.concat(F.lit("<span>Mean pulse: "), F.col("avg_hr"), F.lit("</span>")),
+                            F.concat(F.lit("<span>Minutes a session: "), F.col("minutes"), F.lit("</span>")),
                             F.lit("</div>")).alias("cards"))
     items = recs.select("user_id", F.struct(
         "rule_order", F.concat(F.lit("<li"), F.when(F.col("rule_code") == "all_good", F.lit(' class="positive"'))
@@ -89,10 +92,10 @@ def render_reports(weekly: DataFrame, recs: DataFrame, as_of=None) -> DataFrame:
     uid = html_escape(F.col("user_id"))
     html = F.concat(
         F.lit("<!DOCTYPE html><html><head><meta charset=\"utf-8\"><title>Weekly report "), uid,
-        F.lit("</title><style>"), F.lit(_STYLE), F.lit("</style></head><body><h1>Weekly report</h1><p>User "),
-        uid, F.lit(" &middot; generated "), F.lit(str(as_of)[:16]), F.lit(" UTC</p><h2>Weekly summary</h2>"),
-        F.coalesce(F.concat(F.col("cards"), table), F.lit('<p class="no-data">No weekly data available.</p>')),
-        F.lit('<h2>Recommendations</h2><ul class="'), F.col("severity"), F.lit('">'),
+        F.lit("</title><style>"), F.lit(_STYLE), F.lit("</style></head><body><h1>Training weeks of "),
+        uid, F.lit(", as of "), F.lit(str(as_of)[:16]), F.lit(" UTC</h1><h2>Week by week</h2>"),
+        F.coalesce(F.concat(F.col("cards"), table), F.lit('<p class="no-data">Nothing was recorded for this user so far.</p>')),
+        F.lit('<h2>Advice</h2><ul class="'), F.col("severity"), F.lit('">'),
         F.array_join(F.transform("items", lambda i: i["li"]), ""), F.lit("</ul></body></html>"))
     return page.select("user_id", safe_file_name(F.col("user_id")).alias("file_name"), "severity",
                        html.alias("html"))

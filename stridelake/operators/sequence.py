@@ -84,9 +84,10 @@ def block_of(seq: Column | str, block: int) -> Column:
 
 def carry_forward(df: DataFrame, keys, seq: str, fills: dict[str, str] | None = None,
                   sums: dict[str, str] | None = None, block: int = DEFAULT_BLOCK,
-                  levels: int = 2) -> DataFrame:
-    """Per key, along ``seq`` (1, 2, 3, ...): last non-null value so far (``fills``)
-    and running totals (``sums``), each ``{output: input column}``, inclusive of the row.
+                  levels: int = 2, peaks: dict[str, str] | None = None) -> DataFrame:
+    """Per key, along ``seq`` (1, 2, 3, ...): last non-null value so far (``fills``),
+    running totals (``sums``) and greatest value so far (``peaks``), each
+    ``{output: input column}``, inclusive of the row.
 
     Rows are scanned in ``(key, block)`` partitions; each block's carry-in comes
     from a summary row per block. With ``levels`` > 1 those summaries are carried
@@ -94,40 +95,45 @@ def carry_forward(df: DataFrame, keys, seq: str, fills: dict[str, str] | None =
     ``rows / block ** levels`` summaries of one key.
     """
     keys = _cols(keys)
-    fills, sums = fills or {}, sums or {}
+    fills, sums, peaks = fills or {}, sums or {}, peaks or {}
     d = df.withColumn("_blk", block_of(seq, block))
     upto = Window.partitionBy(*keys, "_blk").orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
     local = d.select("*", *[F.last(c, ignorenulls=True).over(upto).alias(f"_l_{o}") for o, c in fills.items()],
-                     *[F.sum(c).over(upto).alias(f"_s_{o}") for o, c in sums.items()])
+                     *[F.sum(c).over(upto).alias(f"_s_{o}") for o, c in sums.items()],
+                     *[F.max(c).over(upto).alias(f"_m_{o}") for o, c in peaks.items()])
     # Summaries come from the windowed rows, which are already partitioned by
     # (keys, _blk): no second scan of the input and no extra shuffle.
     summary = local.groupBy(*keys, "_blk").agg(
         *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(seq))).alias(f"_b_{o}") for o, c in fills.items()],
-        *[F.sum(c).alias(f"_t_{o}") for o, c in sums.items()])
-    carry = _block_carry(summary, keys, list(fills), list(sums), block, levels)
+        *[F.sum(c).alias(f"_t_{o}") for o, c in sums.items()],
+        *[F.max(c).alias(f"_p_{o}") for o, c in peaks.items()])
+    carry = _block_carry(summary, keys, list(fills), list(sums), list(peaks), block, levels)
     joined = local.join(carry, [*keys, "_blk"], "left")
     return joined.select(
         *df.columns,
         *[F.coalesce(F.col(f"_l_{o}"), F.col(f"_c_{o}")).alias(o) for o in fills],
         *[(F.coalesce(F.col(f"_s_{o}"), F.lit(0)) + F.coalesce(F.col(f"_cs_{o}"), F.lit(0))).alias(o)
-          for o in sums])
+          for o in sums],
+        *[F.greatest(F.col(f"_m_{o}"), F.col(f"_cm_{o}")).alias(o) for o in peaks])
 
 
-def _block_carry(summary: DataFrame, keys: list[str], fills: list[str], sums: list[str], block: int,
-                 levels: int) -> DataFrame:
-    """Carry-in of every block: last non-null and totals over the key's earlier blocks."""
+def _block_carry(summary: DataFrame, keys: list[str], fills: list[str], sums: list[str], peaks: list[str],
+                 block: int, levels: int) -> DataFrame:
+    """Carry-in of every block: last non-null, totals and greatest values over the key's earlier blocks."""
     if levels <= 1:
         earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
         return summary.select(
             *keys, "_blk",
             *[F.last(f"_b_{o}", ignorenulls=True).over(earlier).alias(f"_c_{o}") for o in fills],
-            *[F.coalesce(F.sum(f"_t_{o}").over(earlier), F.lit(0)).alias(f"_cs_{o}") for o in sums])
+            *[F.coalesce(F.sum(f"_t_{o}").over(earlier), F.lit(0)).alias(f"_cs_{o}") for o in sums],
+            *[F.max(f"_p_{o}").over(earlier).alias(f"_cm_{o}") for o in peaks])
     # Carry the summaries themselves (inclusive), then hand block j the result of block j - 1.
     s = summary.withColumnRenamed("_blk", "_outer").withColumn("_oseq", F.col("_outer") + 1)
     inclusive = carry_forward(s, keys, "_oseq", fills={f"_c_{o}": f"_b_{o}" for o in fills},
-                              sums={f"_cs_{o}": f"_t_{o}" for o in sums}, block=block, levels=levels - 1)
+                              sums={f"_cs_{o}": f"_t_{o}" for o in sums}, block=block, levels=levels - 1,
+                              peaks={f"_cm_{o}": f"_p_{o}" for o in peaks})
     return inclusive.select(*keys, (F.col("_outer") + 1).alias("_blk"),
-                            *[f"_c_{o}" for o in fills], *[f"_cs_{o}" for o in sums])
+                            *[f"_c_{o}" for o in fills], *[f"_cs_{o}" for o in sums], *[f"_cm_{o}" for o in peaks])
 
 
 def with_halo(df: DataFrame, keys, seq: str, halo: int, block: int) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridelake.functions.ids import first_delivery
+from stridelake.functions.ids import entry_millis, first_delivery
 from stridelake.functions.time import week_start
 
 METRICS = ["step_increment", "avg_duration_s", "avg_hr", "workout_count",
@@ -32,12 +32,17 @@ def _rows(df: DataFrame, stream: str, ts: str, **values) -> DataFrame:
     for name, dtype in cols.items():
         src = values.get(name)
         out.append((F.col(src) if src else F.lit(None)).cast(dtype).alias(name))
+    closes = F.unix_millis(F.date_add(week_start(ts), 7).cast("timestamp"))
+    out.append((entry_millis("entry_id") >= closes).alias("late"))
     return df.where(F.col(ts).isNotNull()).select(*out)
 
 
 def weekly_rows(fitness: DataFrame, sleep: DataFrame, nutrition: DataFrame,
                 feedback: DataFrame, dedup: bool = True) -> DataFrame:
-    """The four streams as one long table ``(user_id, week_start, stream, values...)``."""
+    """The four streams as one long table ``(user_id, week_start, stream, values..., late)``.
+
+    A row is late when its entry arrived after the end of its week.
+    """
     if dedup:
         fitness = first_delivery(fitness, "event_id")
         sleep = first_delivery(sleep, "session_id")

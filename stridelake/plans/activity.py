@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.operators import daily, records, sampling
+from stridelake.operators import daily, records, sampling, workouts
 from stridelake.sources.tables import Tables
 
 
@@ -13,6 +13,11 @@ def run_fitness_event_metrics(spark: SparkSession, root: str) -> DataFrame:
     return records.fitness_event_metrics(Tables(spark, root).fitness_events)
 
 
+def run_workout_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Events that overlap or follow each other within 30 minutes, joined into workouts."""
+    return workouts.workout_sessions(Tables(spark, root).fitness_events)
+
+
 def run_user_body_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Age, maximum heart rate and BMI per user as of 2026-04-27."""
     return records.user_body_metrics(Tables(spark, root).users)

@@ -82,6 +82,24 @@ def run_train_workout_policy(spark: SparkSession, root: str) -> DataFrame:
     return fitted.to_frame(spark)
 
 
+def transitions_job(spark: SparkSession, root: str, location: str) -> DataFrame:
+    """Write the agent's training log to ``location`` and return it."""
+    t = Tables(spark, root)
+    return saved(agent.transitions(features(t), agent.latest_actions(t.plan_updates)), location)
+
+
+def run_agent_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """What the agent saw, did and earned at every logged action, and what it saw next."""
+    return transitions_job(spark, root, scratch_location(spark, "transitions"))
+
+
+def run_policy_coefficients(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """The policy fitted to the whole action log; ``location`` gets its coefficients with the scaling they need."""
+    from stridelake.operators import policy
+    fitted = policy.fit_coefficients(run_agent_transitions(spark, root))
+    return saved(fitted.coalesce(1), location or scratch_location(spark, "policy")).select("action", "intercept", "coefficients", "n_rows")
+
+
 def score_and_publish(spark: SparkSession, root: str, policy_table: DataFrame, stream_location: str) -> DataFrame:
     """Score every observation with a stored policy and append the actions as envelopes."""
     from stridelake.operators import policy

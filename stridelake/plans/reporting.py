@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import os
 
-from stridelake.operators import advice, report, weekly
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from stridelake.operators import advice, corrections, report, weekly
 from stridelake.session import scratch_location
 from stridelake.sources.tables import Tables, saved
+from stridelake.streaming import snapshots
 
 
 def _weekly(t: Tables) -> DataFrame:
@@ -49,6 +52,12 @@ def run_goal_cohort_weekly(spark: SparkSession, root: str) -> DataFrame:
     return advice.goal_cohort_weekly(_weekly(t), t.users)
 
 
+def run_weekly_report_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """User weeks whose figures or advice changed after the week closed."""
+    t = Tables(spark, root)
+    return corrections.report_corrections(weekly.weekly_rows(t.fitness_events, t.sleep_sessions, t.nutrition_logs, t.feedback_events))
+
+
 def weekly_reports_job(spark: SparkSession, root: str, output_dir: str) -> DataFrame:
     """Render every user's page and write the files; returns the written manifest."""
     t = Tables(spark, root)
@@ -59,6 +68,29 @@ def weekly_reports_job(spark: SparkSession, root: str, output_dir: str) -> DataF
     return spark.read.parquet(manifest)
 
 
+def publish_reports(spark: SparkSession, root: str, location: str) -> DataFrame:
+    """Write every user's page as a new edition at ``location`` and switch readers to it.
+
+    An edition is a folder of its own, ``edition=<n>``; the list of its files appears
+    once they are all written, so pages of users who have gone stay behind in the
+    earlier one. :func:`current_reports` reads the latest list.
+    """
+    edition = (snapshots.latest_version(spark, location) or 0) + 1
+    manifest = weekly_reports_job(spark, root, os.path.join(location, f"edition={edition}"))
+    snapshots.write_snapshot(manifest.withColumn("edition", F.lit(edition)), location, edition)
+    return current_reports(spark, location)
+
+
+def current_reports(spark: SparkSession, location: str) -> DataFrame:
+    """``user_id, file_name, bytes, edition`` of every current page."""
+    return snapshots.read_snapshot(spark, location, T.StructType.fromDDL("user_id string, file_name string, bytes long, edition int"))
+
+
+def run_weekly_reports_manifest(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Every user's weekly page with its file and size, after writing them all."""
+    return publish_reports(spark, root, location or scratch_location(spark, "reports")).select("user_id", "file_name", "bytes")
+
+
 def run_weekly_reports(spark: SparkSession, root: str) -> DataFrame:
     """One HTML report file per user, written to a fresh run folder; the manifest of files."""
     return weekly_reports_job(spark, root, os.path.join(scratch_location(spark, "reports"), "html"))

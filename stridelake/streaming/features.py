@@ -33,9 +33,10 @@ from stridelake.operators.agent import MAX_EPISODE_STEPS, STEP_FEATURES_CTES, WI
 from stridelake.session import use_utc
 from stridelake.streaming.snapshots import read_if_written
 
-OUTPUT = T.StructType.fromDDL(
-    "user_id string, step long, event_id string, avg_hr double, avg_step double, exertion double, sleep_quality double, "
-    "nutrition_score double, episode long, episode_step int")
+OUTPUT = T.StructType([T.StructField(name, kind()) for name, kind in {
+    "user_id": T.StringType, "step": T.LongType, "event_id": T.StringType, "avg_hr": T.DoubleType, "avg_step": T.DoubleType,
+    "exertion": T.DoubleType, "sleep_quality": T.DoubleType, "nutrition_score": T.DoubleType, "episode": T.LongType,
+    "episode_step": T.IntegerType}.items()])
 SIGNAL, STEP = 0, 1  # at one instant, signals come before steps
 LATEST = 2 ** 62  # stands for an entry id without a number
 ID_PARTS = 64

@@ -14,6 +14,7 @@ CASES = [
     (agent_jobs.run_observation_vectors, agent.OBSERVATION_VECTORS_SQL, ["user_id", "step"]),
     (agent_jobs.run_step_rewards, agent.STEP_REWARDS_SQL, ["user_id", "step"]),
     (agent_jobs.run_cumulative_reward, agent.CUMULATIVE_REWARD_SQL, ["user_id", "step"]),
+    (agent_jobs.run_agent_transitions, agent.AGENT_TRANSITIONS_SQL, ["user_id", "step"]),
     (agent_jobs.run_episode_returns, agent.EPISODE_RETURNS_SQL, ["user_id", "episode"]),
     (agent_jobs.run_standardize_observations, agent.STANDARDIZE_OBSERVATIONS_SQL, ["user_id", "step"]),
 ]

@@ -53,3 +53,29 @@ def test_saved_scaler_statistics_are_reused(spark, scratch_dir):
     want = agent_jobs.run_standardize_observations(spark, sf_dir("0.01"))
     assert z.exceptAll(want).count() == 0 and want.exceptAll(z).count() == 0
     assert z.where((F.abs("z_avg_hr") > 10) | (F.abs("z_avg_step") > 10)).count() == 0
+
+
+def test_coefficients_are_the_exact_ridge_solution(spark):
+    """Against one least-squares problem over all rows in memory."""
+    log = agent_jobs.run_agent_transitions(spark, sf_dir("0.01"))
+    rows = log.toPandas()
+    x, g = np.array(rows.obs.tolist(), float), rows.return_to_go
+    same = (x == x[0]).all(axis=0)
+    z = np.where(same, 0, np.clip((x - x.mean(axis=0)) / np.sqrt(x.var(axis=0) + 1e-8), -10, 10))
+    w = np.exp((g - g.groupby(rows.episode_step).transform("mean")) / g.std(ddof=0)).to_numpy()
+    root = np.sqrt(w / w.sum())[:, None]
+    penalty = np.sqrt(0.01) * np.eye(151)
+    penalty[0] = 0
+    for found in policy.fit_coefficients(log).collect():
+        logged = np.append(rows[found.action] * root[:, 0], np.zeros(151))
+        want = np.linalg.lstsq(np.vstack([np.column_stack([np.ones(len(z)), z]) * root, penalty]), logged, rcond=None)[0]
+        assert np.allclose([found.intercept, *found.coefficients], want, atol=1e-9) and found.n_rows == len(rows)
+        assert all(c == 0.0 for c, constant in zip(found.coefficients, same) if constant) and same.any()
+        assert np.allclose(found.means, x.mean(axis=0)) and np.allclose(found.variances, x.var(axis=0))
+    assert [r.n_rows for r in policy.fit_coefficients(log.limit(0)).collect()] == [0, 0]
+
+
+def test_last_row_of_an_episode_returns_its_reward(spark):
+    log = agent_jobs.run_agent_transitions(spark, sf_dir("0.01"))
+    last = log.groupBy("user_id", "episode").agg(F.max_by(F.abs(F.col("return_to_go") - F.col("reward")), "step").alias("off"))
+    assert last.where("off > 1e-12").count() == 0

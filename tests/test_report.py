@@ -65,3 +65,27 @@ def test_report_files_written_to_a_file_uri(spark, scratch_dir):
     pages = spark.createDataFrame([("u1", "u1_weekly.html", "<p>x</p>")], "user_id string, file_name string, html string")
     rows = report.write_report_files(pages, "file:" + os.path.join(scratch_dir, "uri")).collect()
     assert rows[0].bytes == 8 and os.path.exists(os.path.join(scratch_dir, "uri", "u1_weekly.html"))
+
+
+def test_a_new_edition_replaces_all_pages(spark, scratch_dir):
+    """The second edition is made from a copy of the tables that lacks most users and records."""
+    names = ["users", "fitness_events", "sleep_sessions", "nutrition_logs", "feedback_events"]
+    few = os.path.join(scratch_dir, "few")
+    users = spark.read.parquet(os.path.join(sf_dir("0.01"), "users.parquet")).orderBy("user_id").limit(3)
+    for name in names:
+        spark.read.parquet(os.path.join(sf_dir("0.01"), f"{name}.parquet")).join(users.select("user_id"), "user_id", "left_semi") \
+            .write.parquet(os.path.join(few, f"{name}.parquet"))
+    out = os.path.join(scratch_dir, "reports")
+    first = reporting.run_weekly_reports_manifest(spark, sf_dir("0.01"), out).collect()
+    second = reporting.run_weekly_reports_manifest(spark, few, out).collect()
+    assert {r.user_id for r in second} == {r.user_id for r in users.collect()} and len(first) > len(second)
+    for r in reporting.current_reports(spark, out).collect():
+        path = os.path.join(out, f"edition={r.edition}", r.file_name)
+        page = open(path, encoding="utf-8").read()
+        assert r.edition == 2 and os.path.getsize(path) == r.bytes and r.user_id in page and "2026-04-27 00:00" in page
+
+
+def test_file_names_never_coincide(spark):
+    ids = ["a.b", "a b", "a+b", "a*b", "a%20b", "~é", "A-_9"]
+    rows = spark.createDataFrame([(i,) for i in ids], "id string").select(report.safe_file_name("id")).collect()
+    assert [r[0] for r in rows] == [f"{name}_weekly.html" for name in ("a%2Eb", "a%20b", "a%2Bb", "a%2Ab", "a%2520b", "%7E%C3%A9", "A-_9")]
