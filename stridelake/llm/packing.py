@@ -9,12 +9,15 @@ goes. Pieces then take their places by a join on their rank within their length.
 from __future__ import annotations
 
 import heapq
+import json
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,57 +25,67 @@ from tokenizers import Tokenizer
 
 from stridelake.llm.tables import Remembered, id_and, read, share, shared_value, slices, stored, texts_of, vocabulary
 
-#: A special string of the vocabulary, put between words that are encoded in one call.
-BETWEEN = "<|endoftext|>"
+#: Words that the vocabulary's pattern splits as ``UNIT`` does, once they are in lower case: ASCII and accented Latin letters.
+PLAIN = re.compile("[!-~À-ÖØ-öø-įı-ž]*")
+UNIT = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ž]+|[0-9]|[^a-zß-öø-ž0-9]+")
+WORD_END = "</w>"  # how the last token of every unit ends
 PLACES = "length long, first_rank long, last_rank long, per_sequence long, first_sequence long, first_offset long"
 
 
+def ids_of(library: Tokenizer, text: str) -> np.ndarray:
+    return np.array(library.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+
 class WordEncoder:
-    """Texts to token ids through the library, each distinct word once per worker.
+    """Texts to token ids through the library, which sees each distinct unit once per worker.
 
     For vocabularies whose pre-tokens never hold white space: the ids of a text are
-    then the ids of its words, one after the other.
+    then the ids of its words, one after the other. Many words differ only in case or
+    in punctuation, so a new word is put together from its units, which are runs of
+    letters or of other characters.
     """
 
     def __init__(self, definition: str):
-        self.definition, self.library = definition, None
-        self.ids = Remembered({"": b""}, max_chars=12_000_000)
+        self.definition, self.library, self.for_units, self.ends = definition, None, None, None
+        self.words, self.units = Remembered({"": b""}, max_chars=12_000_000), Remembered(max_chars=6_000_000)
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"library": None}
+        return self.__dict__ | {"library": None, "for_units": None, "ends": None}
+
+    def open_library(self) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        by_space = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, {
+            "type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
+        bare = json.loads(self.definition) | {"normalizer": None, "pre_tokenizer": by_space}  # units are split and in lower case
+        self.library, self.for_units = Tokenizer.from_str(self.definition), Tokenizer.from_str(json.dumps(bare))
+        for library in (self.library, self.for_units):
+            library.no_truncation()
+            library.no_padding()
+        self.ends = np.zeros(self.library.get_vocab_size(), bool)
+        self.ends[[i for token, i in self.library.get_vocab().items() if token.endswith(WORD_END)]] = True
+
+    def encode_units(self, units: list[str]) -> Iterator[bytes]:
+        """Ids of units of one kind of character each; every one ends at its only word-end token."""
+        for start in range(0, len(units), 200):
+            ids = ids_of(self.for_units, " ".join(units[start:start + 200]))
+            ends = (np.flatnonzero(self.ends[ids]) + 1) * 4
+            packed = ids.tobytes()
+            yield from (packed[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True))
 
     def encode_words(self, words: list[str]) -> Iterator[bytes]:
         if self.library is None:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            self.library = Tokenizer.from_str(self.definition)
-            self.library.no_truncation()
-            self.library.no_padding()
-        pack = lambda ids: b"".join(i.to_bytes(4, "little") for i in ids)
-        mark = self.library.token_to_id(BETWEEN)
-        alone = {w: pack(self.library.encode(w, add_special_tokens=False).ids) for w in words if "<|" in w or "|>" in w}
-        for start in range(0, len(words), 1000):
-            some = words[start:start + 1000]
-            joined = BETWEEN.join("" if w in alone else w for w in some)
-            ids = pack(self.library.encode_batch_fast([joined], add_special_tokens=False)[0].ids)
-            yield from (alone.get(w, own) for w, own in zip(some, split_ids(ids, mark.to_bytes(4, "little")), strict=True))
+            self.open_library()
+        plain = [PLAIN.fullmatch(word) is not None and "<|" not in word and "|>" not in word for word in words]
+        split = [UNIT.findall(word.lower()) if easy else () for word, easy in zip(words, plain, strict=True)]
+        found = iter(self.units.look_up(list(chain.from_iterable(split)), self.encode_units))
+        for word, easy, units in zip(words, plain, split, strict=True):
+            yield b"".join(islice(found, len(units))) if easy else ids_of(self.library, word).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        self.ids.learn(chain.from_iterable(split), self.encode_words)
-        return [b"".join(map(self.ids.__getitem__, words)) for words in split]
-
-
-def split_ids(ids: bytes, mark: bytes) -> Iterator[bytes]:
-    """Cut packed 32-bit ids at every ``mark``."""
-    start = at = 0
-    while (at := ids.find(mark, at)) >= 0:
-        if at % 4:
-            at += 1
-            continue
-        yield ids[start:at]
-        start = at = at + 4
-    yield ids[start:]
+        found = iter(self.words.look_up(list(chain.from_iterable(split)), self.encode_words))
+        return [b"".join(islice(found, len(words))) for words in split]
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int = 4096, keep_ids: bool = False,

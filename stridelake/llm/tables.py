@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from itertools import compress, count, repeat
+from operator import is_
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -94,3 +96,20 @@ class Remembered(dict):
         new = list(missing)
         self.update(zip(new, values_of(new), strict=True))
         self.chars += sum(map(len, new))
+
+    def look_up(self, units: list[str], values_of: Callable[[list[str]], Iterable]) -> list:
+        """The values of ``units``, each looked up once; those not known yet are learned."""
+        found = list(map(self.get, units))
+        gaps = list(compress(count(), map(is_, found, repeat(None))))
+        if gaps:
+            missing = list({units[i] for i in gaps})
+            if self.chars > self.max_chars:
+                self.clear()
+                self.update(self.first)
+                self.chars = 0
+            new = dict(zip(missing, values_of(missing), strict=True))
+            self.update(new)
+            self.chars += sum(map(len, missing))
+            for i in gaps:
+                found[i] = new[units[i]]
+        return found
