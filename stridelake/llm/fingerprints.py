@@ -49,28 +49,28 @@ def levels(x: np.ndarray) -> np.ndarray:
     return (LEVELS - 1) - sums * (LEVELS - 1) // TERMS[WIDTH]
 
 
-def block_levels(raw: bytes) -> np.ndarray:
-    """Entropy levels of a text's consecutive blocks of ``WIDTH`` bytes."""
-    blocks = np.sort(np.frombuffer(raw, np.uint8)[:len(raw) // WIDTH * WIDTH].reshape(-1, WIDTH), axis=1).ravel()
-    starts = np.flatnonzero(np.concatenate([[True], (blocks[1:] != blocks[:-1]) | (np.arange(1, len(blocks)) % WIDTH == 0)]))
-    runs = np.diff(np.append(starts, len(blocks)))
-    sums = np.add.reduceat(TERMS[runs], np.searchsorted(starts, np.arange(0, len(blocks), WIDTH)))
-    return (LEVELS - 1) - sums * (LEVELS - 1) // TERMS[WIDTH]
+def inside(low: int, high: int, ends: np.ndarray) -> np.ndarray:
+    """Which windows of the bytes from ``low`` to ``high`` lie in one text; ``ends`` are the texts' ends."""
+    whole = np.ones(high - low - WIDTH + 1, bool)
+    cut = ends[(ends > low) & (ends < high)] - low
+    over = (cut[:, None] - np.arange(1, WIDTH)).ravel()
+    whole[over[(over >= 0) & (over < len(whole))]] = False
+    return whole
 
 
 def rarity(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Rank of each entropy level, rarest first, from the blocks of all texts.
+    """Rank of each entropy level, rarest first, from every window of all texts.
 
     Each task returns one count per level, whatever it has read.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(LEVELS, np.int64)
         for _, texts in slices(batches):
-            for text in texts:
-                raw = text.encode()
-                for start in range(0, len(raw) - WIDTH + 1, SEGMENT):
-                    if len(part := raw[start:start + SEGMENT]) >= WIDTH:
-                        counts += np.bincount(block_levels(part), minlength=LEVELS)
+            raw = [text.encode() for text in texts]
+            x, ends = np.frombuffer(b"".join(raw), np.uint8), np.cumsum([len(part) for part in raw])
+            for low in range(0, len(x) - WIDTH + 1, SEGMENT):
+                high = min(len(x), low + SEGMENT + WIDTH - 1)
+                counts += np.bincount(levels(x[low:high])[inside(low, high, ends)], minlength=LEVELS)
         found = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["level", "n"])
 
@@ -95,9 +95,7 @@ def feature_starts(x: np.ndarray, ranks: np.ndarray, ends: np.ndarray) -> np.nda
         if high - low < WIDTH:
             continue
         rank = ranks[levels(x[low:high])]
-        cut = ends[(ends > low) & (ends < high)] - low
-        over = (cut[:, None] - np.arange(1, WIDTH)).ravel()
-        rank[over[(over >= 0) & (over < len(rank))]] = NEVER
+        rank[~inside(low, high, ends)] = NEVER
         pad = np.full(WIDTH, NEVER)
         key = np.concatenate([pad, rank, pad]) * (4 * SEGMENT)
         key = np.concatenate([key, np.full(-len(key) % WIDTH, NEVER * 4 * SEGMENT)])

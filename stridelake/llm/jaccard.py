@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from stridelake.llm.blocks import KEYS, SHARED, in_blocks, read_shared, send_keys, shared_keys
 from stridelake.llm.components import components
-from stridelake.llm.tables import read, share, shared_value, slices, stored, texts_of
+from stridelake.llm.tables import read, return_memory, share, shared_value, slices, stored, texts_of
 
 WORDS = 5
 COUNTERS, CHUNK = 1 << 21, 1 << 15
@@ -97,6 +97,7 @@ def shingle_counts(texts: DataFrame) -> np.ndarray:
     The size of what tasks send and of the result does not depend on the corpus.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         counts = np.zeros(COUNTERS, np.uint64)
         for _, part in slices(batches):
             np.add.at(counts, (shingle_sets(part)[1] % np.uint64(COUNTERS)).astype(np.int64), np.uint64(1))

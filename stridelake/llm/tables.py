@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import pickle
 from collections.abc import Callable, Iterable, Iterator
@@ -65,10 +66,19 @@ def share(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast([cloudpickle.dumps(value)])
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system: a Python worker outlives the jobs it has run."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def shared_value(shared: Broadcast):
     """The object given to ``share``: made once per worker, and kept for its next tasks."""
     box = shared.value
     if isinstance(box[0], bytes):
+        return_memory()
         box[0] = pickle.loads(box[0])
     return box[0]
 

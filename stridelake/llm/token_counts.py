@@ -34,19 +34,24 @@ class PieceCounter:
     def __getstate__(self) -> dict:
         return self.__dict__ | {"library": None}
 
+    def open(self) -> sentencepiece.SentencePieceProcessor:
+        self.library = self.library or sentencepiece.SentencePieceProcessor(model_proto=self.model)
+        return self.library
+
     def encode(self, words: list[str]) -> list[int]:
         """Tokens of each word with the space before it.
 
         The word stands behind a letter whose own token is taken off again: at the
         start of a text the library would add a space by itself.
         """
-        self.library = self.library or sentencepiece.SentencePieceProcessor(model_proto=self.model)
-        return [len(ids) - 1 for ids in self.library.encode(["a " + word for word in words], num_threads=1)]
+        return [len(ids) - 1 for ids in self.open().encode(["a " + word for word in words], num_threads=1)]
 
     def count(self, texts: list[str]) -> list[int]:
-        split = [words_of(text) for text in texts]
+        """Tokens of each text. One that writes a space's own sign goes to the library whole: there the sign joins real spaces."""
+        split = [() if SPACE in text else words_of(text) for text in texts]
         self.counts.learn(chain.from_iterable(split), self.encode)
-        return [sum(map(self.counts.__getitem__, words)) for words in split]
+        return [len(self.open().encode(text)) if SPACE in text else sum(map(self.counts.__getitem__, words))
+                for text, words in zip(texts, split, strict=True)]
 
 
 def words_of(text: str) -> list[str]:

@@ -70,6 +70,7 @@ def close_leaves(a: Node, b: Node, apart: float):
 
 
 def unit(matrix: np.ndarray) -> np.ndarray:
+    matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)  # squares of very large or small components would be lost
     return matrix / np.sqrt((matrix ** 2).sum(axis=1))[:, None]
 
 

@@ -11,11 +11,13 @@ def test_vector_links_match_all_pairs(spark):
     x = rng.normal(size=(300, 8))
     x[100:160] = x[5] + 0.2 * rng.normal(size=(60, 8))
     x[200:220] = x[7]
+    x[[210, 211]] *= [[1e200], [1e-200]]
     rows = [(i, v.tolist()) for i, v in enumerate(x)]
     odd = [None, [], [0.0] * 8, [float("nan")] + [1.0] * 7, [None] + [1.0] * 7, [float("inf")] * 8, [1.0, 2.0]]
     rows += [(1000 + i, v) for i, v in enumerate(odd)]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    u = x / np.linalg.norm(x, axis=1)[:, None]
+    u = x / np.abs(x).max(axis=1)[:, None]
+    u /= np.linalg.norm(u, axis=1)[:, None]
     close = u @ u.T >= 0.9
     label = np.arange(300)
     for _ in range(300):

@@ -18,7 +18,7 @@ from stridelake.llm import byte_bpe, fingerprints, jaccard, packing, quality, se
 from stridelake.llm.tables import vocabulary
 
 ODD = ["", None, " ", "  a", " a\n b \n", "x" * 3000, "it's we'll  I'M\n\n c", "😀 ñ́ \r\n\t  .", "<|endoftext|> a <s>", "\x00\x01 \x85 a",
-       "a 　b", "日本語 12345 67", "▁▁a ▁ b", "a<|endoftext|>b"]
+       "a 　b", "日本語 12345 67", "▁▁a ▁ b", "a<|endoftext|>b", "▁ ", " ▁", "a ▁▁ ▁b  ▁"]
 SCHEMA = "doc_id long, text string, kept string"
 
 
@@ -130,6 +130,16 @@ def test_fingerprints(spark, docs):
     assert 0.3 < got[2].like < 0.8 and got[3].like < 0.1
 
 
+def test_rarity_counts_every_window():
+    """Against windows taken one by one, over texts laid end to end."""
+    rng = random.Random(6)
+    raw = ["".join(rng.choices("abcdefgh ", k=rng.choice([0, 10, 64, 65, 300]))).encode() for _ in range(40)]
+    x, ends = np.frombuffer(b"".join(raw), np.uint8), np.cumsum([len(part) for part in raw])
+    got = fingerprints.levels(x)[fingerprints.inside(0, len(x), ends)]
+    windows = [part[i:i + fingerprints.WIDTH] for part in raw for i in range(len(part) - fingerprints.WIDTH + 1)]
+    assert got.tolist() == [int(fingerprints.levels(np.frombuffer(window, np.uint8))[0]) for window in windows]
+
+
 def test_quality_separates_held_out_texts(spark):
     rng = random.Random(1)
     good = [" ".join(rng.choices(["the", "river", "and", "stone", "under", "light"], k=60)) for _ in range(200)]
