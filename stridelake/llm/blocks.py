@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridelake.llm.tables import return_memory
+
 BLOCK_BYTES, BUCKET_BYTES = 2 << 20, 2 << 20  # text per block and per bucket
 KEYS, SHARED = "bucket long, block long, keys binary", "block long, bucket long, shared binary"
 
@@ -44,6 +46,7 @@ def by_bucket(buckets: np.ndarray) -> list[tuple[int, int, int]]:
 
 def send_keys(block: int, keys: np.ndarray, buckets: int) -> pa.Table:
     """Rows as in ``KEYS`` of a block's distinct ascending 40-bit keys, five bytes each."""
+    return_memory()
     runs = by_bucket(bucket_of(keys, buckets))
     packed = [keys[a:b].view(np.uint8).reshape(-1, 8)[:, :5].tobytes() for _, a, b in runs]
     return pa.table({"bucket": pa.array([r[0] for r in runs], pa.int64()), "block": pa.array([block] * len(runs), pa.int64()),
@@ -52,6 +55,7 @@ def send_keys(block: int, keys: np.ndarray, buckets: int) -> pa.Table:
 
 def shared_keys(rows: pa.Table) -> pa.Table:
     """Answer the blocks' keys in a bucket, one bit each: does another block have it too?"""
+    return_memory()
     packed = [np.frombuffer(keys, np.uint8).reshape(-1, 5) for keys in rows.column("keys").to_pylist()]
     keys = np.zeros((sum(map(len, packed)), 8), np.uint8)
     keys[:, :5] = np.concatenate(packed)

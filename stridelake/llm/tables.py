@@ -39,6 +39,7 @@ def id_and(docs: DataFrame, ddl: str) -> T.StructType:
 
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:
     """``(ids, texts)`` in slices of a bounded number of rows."""
+    return_memory()
     for batch in batches:
         for start in range(0, batch.num_rows, SLICE_ROWS):
             part = batch.slice(start, SLICE_ROWS)
