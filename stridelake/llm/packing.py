@@ -47,7 +47,7 @@ class WordEncoder:
 
     def __init__(self, definition: str):
         self.definition, self.library, self.for_units, self.ends = definition, None, None, None
-        self.words, self.units = Remembered({"": b""}, max_chars=7_000_000), Remembered(max_chars=4_000_000)
+        self.words, self.units = Remembered({"": b""}, max_chars=4_000_000), Remembered(max_chars=3_000_000)
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"library": None, "for_units": None, "ends": None}
