@@ -45,9 +45,9 @@ class WordEncoder:
     letters or of other characters.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, max_chars: int = 12_000_000):
         self.definition, self.library, self.for_units, self.ends = definition, None, None, None
-        self.words, self.units = Remembered({"": b""}, max_chars=4_000_000), Remembered(max_chars=3_000_000)
+        self.words, self.units = Remembered({"": b""}, max_chars=max_chars), Remembered(max_chars=max_chars // 2)
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"library": None, "for_units": None, "ends": None}
@@ -89,14 +89,15 @@ class WordEncoder:
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int = 4096, keep_ids: bool = False,
-               id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+               id_col: str = "doc_id", text_col: str = "text", known_chars: int = 12_000_000) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32`` (and ``ids``): documents as pieces of at most ``max_tokens``.
 
     Every document, an empty or null one too, ends with ``end_id``. Only documents
     longer than a sequence are cut. With ``keep_ids`` the packed ids come along.
+    Workers remember ``known_chars`` characters of words; fewer save memory and take longer.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        shared = share(docs.sparkSession, WordEncoder(file.read()))
+        shared = share(docs.sparkSession, WordEncoder(file.read(), known_chars))
     rows = texts_of(docs, id_col, text_col)
     schema = id_and(rows, "piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids)
     width, end = 4 * max_tokens, end_id.to_bytes(4, "little")
@@ -197,6 +198,6 @@ def run_packing(spark: SparkSession, root: str) -> DataFrame:
     return pack_documents(read(spark, root, "documents"))
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
+def pack_documents(docs: DataFrame, known_chars: int = 12_000_000) -> DataFrame:
     """Tokenize, cut and pack documents with the word vocabulary; documents end with token 1."""
-    return pack(stored(cut_pieces(docs, vocabulary("word_bpe_49k.json"), end_id=1), "pieces"))
+    return pack(stored(cut_pieces(docs, vocabulary("word_bpe_49k.json"), end_id=1, known_chars=known_chars), "pieces"))
