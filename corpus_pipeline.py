@@ -53,8 +53,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Place every document in sequences of 4096 tokens."""
-    return packing.pack_documents(docs)
+    """Place every document in sequences of 4096 tokens; executors still hold memory of earlier stages, so workers remember less."""
+    return packing.pack_documents(docs, known_chars=4_000_000)
 
 
 STAGES = [
