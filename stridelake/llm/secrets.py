@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from stridelake.llm.tables import read, stored, texts_of
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,200}[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
 NEAR = 40  # characters looked at on either side
+PIECE = 1024  # characters of the pieces in which a text is looked at; more than NEAR
+BLOCK = 256  # numbers added up at a time
 #: Words that names of credentials are made of.
 KEY_WORDS = "passw(?:or)?d|pwd|passphrase|secret|token|api.?key|access.?key|private.?key|credential|auth|bearer"
 #: A value assigned to such a name: up to the closing quote, or else up to white space without the punctuation before it.
@@ -43,29 +45,58 @@ FEATURES = ["length", "class_changes", "digits", "upper", "repeats", "vowel_pair
             "key_word_after", "assigned", "quoted", "issued_form", "placeholder"]
 
 
-def places(text: Column, pattern: str, group: int = 0) -> Column:
-    """``value, start`` of every match of ``pattern``, in order; a ``group`` that ends the match is the value.
+def once(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, also where ``use`` needs it for every element of an array."""
+    return F.transform(F.array(value), use)[0]
 
-    Starts are running lengths of the matches and of the text between them.
-    """
-    found, values = (F.regexp_extract_all(text, F.lit(pattern), F.lit(of)) for of in (0, group))
-    before = F.zip_with(F.slice(F.split(text, pattern), 1, F.size(found)), found, lambda gap, match: F.length(gap) + F.length(match))
-    steps = F.zip_with(values, before, lambda value, end: F.struct(value.alias("value"), (end - F.length(value)).alias("gap")))
-    first = F.struct(F.lit(1).alias("at"), F.array().cast("array<struct<value:string,start:int>>").alias("out"))
-    return F.aggregate(steps, first, lambda done, step: F.struct(
-        (done["at"] + step["gap"] + F.length(step["value"])).alias("at"),
-        F.array_append(done["out"], F.struct(step["value"].alias("value"), (done["at"] + step["gap"]).alias("start"))).alias("out"),
-    ), lambda done: done["out"])
+
+def running_totals(numbers: Column) -> Column:
+    """The sum of each number of an array and all before it; blocks keep long arrays from copying themselves at every step."""
+    def summed(values: Column, number_of, result_of) -> Column:
+        start = F.struct(F.lit(0).alias("total"), F.array().cast("array<int>").alias("out"))
+        return F.aggregate(values, start, lambda done, value: F.struct(
+            (done["total"] + number_of(value)).alias("total"),
+            F.array_append(done["out"], done["total"] + number_of(value)).alias("out")), result_of)
+
+    def in_blocks(all_numbers: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(all_numbers), F.lit(1)), F.lit(BLOCK))
+        return F.transform(starts, lambda at: summed(F.slice(all_numbers, at, BLOCK), lambda value: value, lambda done: done))
+
+    def joined(blocks: Column) -> Column:
+        ends = summed(blocks, lambda block: block["total"], lambda done: done["out"])
+        return F.flatten(F.zip_with(blocks, ends, lambda block, end: F.transform(block["out"], lambda value: value + end - block["total"])))
+
+    return once(once(numbers, in_blocks), joined)
+
+
+def with_places(docs: DataFrame, name: str, pattern: str, group: int = 0) -> DataFrame:
+    """Add the column ``name``: ``start, value`` of every match in ``text``; a ``group`` that ends the match is the value."""
+    found, values = (F.regexp_extract_all("text", F.lit(pattern), F.lit(of)) for of in (0, group))
+    lengths = F.zip_with(F.slice(F.split("text", pattern), 1, F.size("found")), "found", lambda gap, match: F.length(gap) + F.length(match))
+    return (docs.withColumn("found", found).withColumn("lengths", lengths).withColumn("ends", running_totals(F.col("lengths")))
+            .withColumn(name, F.zip_with(values, "ends", lambda value, end: F.struct(
+                (end - F.length(value) + 1).alias("start"), value.alias("value"))))
+            .drop("found", "lengths", "ends"))
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, value, start, before, after``: each candidate of a text at each of its places."""
-    found = F.array_distinct(F.concat(places(F.col("text"), CANDIDATE), places(F.col("text"), ASSIGNED, 2)))
-    near = F.expr("transform(found, c -> named_struct('value', c.value, 'start', c.start, "
-                  f"'before', substring(text, greatest(1, c.start - {NEAR}), least({NEAR}, c.start - 1)), "
-                  f"'after', substring(text, c.start + length(c.value), {NEAR})))")
-    return (texts_of(docs, id_col, text_col).withColumn("found", found).where(F.size("found") > 0)
-            .select("doc_id", F.explode(near).alias("c")).select("doc_id", "c.*"))
+    """``doc_id, value, start, before, after``: each candidate of a text at each of its places.
+
+    The text around a candidate comes from the pieces that it borders on, so the time
+    taken grows with a text's length and not with its square.
+    """
+    both = with_places(with_places(texts_of(docs, id_col, text_col), "keys", CANDIDATE), "assigned", ASSIGNED, 2)
+    ordered = both.select("doc_id", "text", F.sort_array(F.concat("keys", "assigned")).alias("found"))
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    pieces = ordered.withColumn("pieces", F.when(F.size("found") > 0, cut))
+    near = F.expr(f"""transform(filter(found, (c, i) -> i = 0 or c <> found[i - 1]), c -> named_struct(
+        'value', c.value, 'start', c.start,
+        'before', right(concat(if(c.start > {PIECE}, pieces[int((c.start - 1) div {PIECE}) - 1], ''),
+                               left(coalesce(get(pieces, int((c.start - 1) div {PIECE})), ''), int((c.start - 1) % {PIECE}))), {NEAR}),
+        'after', substring(concat(coalesce(get(pieces, int((c.start + length(c.value) - 1) div {PIECE})), ''),
+                                  coalesce(get(pieces, int((c.start + length(c.value) - 1) div {PIECE}) + 1), '')),
+                           int((c.start + length(c.value) - 1) % {PIECE}) + 1, {NEAR})))""")
+    return pieces.select("doc_id", F.explode(near).alias("c")).select("doc_id", "c.*")
 
 
 def with_features(findings: DataFrame) -> DataFrame:

@@ -1,0 +1,40 @@
+"""Where candidates of secrets are found, against a plain scan of each text."""
+
+import re
+
+from stridelake.llm import secrets
+
+SCHEMA = "doc_id long, text string"
+
+
+def key(n: int) -> str:
+    """A made-up value that looks like a key; it opens nothing."""
+    return f"Zq{n:07d}kWvR{n * 7919 % 100003:06d}"
+
+
+def test_places_and_surroundings_equal_a_plain_scan(spark):
+    texts = ["", None, key(1), f"é😀 {key(2)}", " ".join(f"w{'x' * (n % 90)} {key(n)}" for n in range(600)),
+             "\n".join(key(n % 3) for n in range(400)), "ß" * 1023 + " " + key(3) + " " + "😀" * 1100 + key(4)]
+    rows = [(n, text) for n, text in enumerate(texts)]
+    got = sorted(tuple(row) for row in secrets.candidates(spark.createDataFrame(rows, SCHEMA)).collect())
+    plain = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
+    want = sorted((doc, found[0], found.start() + 1, text[max(0, found.start() - 40):found.start()], text[found.end():found.end() + 40])
+                  for doc, text in rows if text for found in re.finditer(plain, text))
+    assert got == want
+
+
+def test_assigned_values_that_are_keys_too_are_found_once(spark):
+    text = f'password = "{key(5)}", token: short1'  # made up for the test
+    found = secrets.candidates(spark.createDataFrame([(1, text)], SCHEMA)).collect()
+    assert sorted((row.value, row.start) for row in found) == sorted([(key(5), 13), ("short1", text.index("short1") + 1)])
+
+
+def test_a_key_with_its_first_digit_far_behind_is_found(spark):
+    value = "aB" * 150 + "7"
+    assert [row.value for row in secrets.candidates(spark.createDataFrame([(1, f"see {value} there")], SCHEMA)).collect()] == [value]
+
+
+def test_one_text_with_very_many_candidates(spark):
+    table = spark.createDataFrame([(1, " ".join(f"item {key(n)}" for n in range(16_000)))], SCHEMA)
+    found = secrets.candidates(table).select("value", "start").collect()
+    assert sorted((row.start, row.value) for row in found) == [(6 + n * (len(key(0)) + 6), key(n)) for n in range(16_000)]
