@@ -6,7 +6,7 @@ maps every record to its frame and its place inside the frame. One record is thu
 read by one seek and one small decompression, whole bundles frame by frame.
 
 Executors write and read bundles directly in the shared folder they are given. A
-task that runs again writes the same bundle under the same name.
+task that runs again writes bundles of its own, and the index names those that count.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from itertools import groupby
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,7 +121,7 @@ def write_bundles(marked: DataFrame, folder: str, bundle_bytes: int = 64 << 20)
     """Write rows of ``mark_revisits`` to bundles of about ``bundle_bytes`` of text in ``folder``.
 
     Returns the stored index, one row per record, columns as in ``INDEX``. A task
-    holds one frame at a time.
+    holds one frame at a time. Every attempt of a task has files of its own.
     """
     total = marked.agg(F.coalesce(F.sum(F.octet_length("html")), F.lit(0))).first()[0]
     bundles = total // bundle_bytes + 1
@@ -137,7 +138,7 @@ def write_bundles(marked: DataFrame, folder: str, bundle_bytes: int = 64 << 20)
         files, base = open_folder(folder)
         files.create_dir(base, recursive=True)
         for number, rows in groupby(rows_in(batches), key=lambda row: row["bundle"]):
-            name = f"pages-{number:08d}.warc.zst"
+            name = f"pages-{number:08d}-{TaskContext.get().taskAttemptId()}.warc.zst"
             index, table, frame, held, start = [], [], bytearray(), [], 0
             compress = zstandard.ZstdCompressor(level=3).compress
             with files.open_output_stream(f"{base}/{name}", compression=None) as out:
@@ -191,7 +192,8 @@ def read_bundles(files: DataFrame, folder: str) -> DataFrame:
                         file.seek(start)
                         yield batch_of(list(parse_records(zstandard.decompress(file.read(size)))), RECORDS_ARROW)
 
-    return files.select("file").distinct().mapInArrow(run, RECORDS)
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.select("file").distinct().repartition(tasks, "file").mapInArrow(run, RECORDS)
 
 
 def fetch(index: DataFrame, folder: str) -> DataFrame:
