@@ -19,6 +19,7 @@ from stridelake.session import use_utc
 from stridelake.streaming import snapshots
 
 DAILY_KEYS = ["user_id", "day"]
+ID_PARTS = 64
 DAILY_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()), T.StructField("day", T.DateType()),
     T.StructField("steps", T.LongType()), T.StructField("workouts", T.LongType()),
@@ -50,8 +51,9 @@ class DailyStepDeltas:
     """foreachBatch sink keeping daily totals exact under any delivery order.
 
     Per micro-batch: the smallest-entry delivery of each event in the batch is
-    compared with the stored winner of that event, however old; where the new
-    delivery wins, it is appended to the winners store and ``+new - old``
+    compared with the stored winner of that event, however old, in the parts of the
+    store (by hash of the event id) that can hold it; where the new delivery wins,
+    it is appended to the winners store and ``+new - old``
     contributions are appended to a per-day delta log. Totals are the delta log
     summed per (user, day); nothing is rewritten.
     """
@@ -71,7 +73,7 @@ class DailyStepDeltas:
                 "user_id", utc_day("event_ts").alias("day"),
                 F.coalesce("step_increment", F.lit(0)).cast("bigint").alias("steps"),
                 F.coalesce("duration_s", F.lit(0)).cast("bigint").alias("active_s"),
-                F.to_date(F.timestamp_millis(entry_millis("entry_id"))).alias("arrival_date"))
+                F.pmod(F.xxhash64("event_id"), F.lit(ID_PARTS)).cast("int").alias("part"))
             winners = os.path.join(self.location, "winners")
             old = self._stored(spark, winners, b, batch_id)
             if old is None:
@@ -82,15 +84,13 @@ class DailyStepDeltas:
                 newer = F.col("o.ms").isNull() | (F.struct("n.ms", "n.seq") < F.struct("o.ms", "o.seq"))
                 j = j.where(newer)
                 improved = j.select("event_id", *[F.col(f"n.{c}").alias(c) for c in
-                                                  ("ms", "seq", "user_id", "day", "steps", "active_s",
-                                                   "arrival_date")])
+                                                  ("ms", "seq", "user_id", "day", "steps", "active_s", "part")])
                 replaced = j.where(F.col("o.ms").isNotNull()).select(
                     F.col("o.user_id").alias("user_id"), F.col("o.day").alias("day"),
                     (-F.col("o.steps")).alias("steps"), F.lit(-1).cast("bigint").alias("workouts"),
                     (-F.col("o.active_s")).alias("active_s"))
-            improved = improved.select("event_id", "ms", "seq", "user_id", "day", "steps", "active_s",
-                                       "arrival_date").persist()
-            improved.write.mode("overwrite").partitionBy("arrival_date") \
+            improved = improved.select("event_id", "ms", "seq", "user_id", "day", "steps", "active_s", "part").persist()
+            improved.repartition("part").write.mode("overwrite").partitionBy("part") \
                 .parquet(os.path.join(winners, f"batch={int(batch_id):012d}"))
             plus = improved.select("user_id", "day", "steps", F.lit(1).cast("bigint").alias("workouts"),
                                    "active_s")
@@ -109,7 +109,9 @@ class DailyStepDeltas:
         stored = snapshots.read_if_written(spark, winners)
         if stored is None:
             return None
-        mine = stored.where(F.col("batch") != F.lit(int(batch_id))).join(b.select("event_id"), "event_id", "left_semi")
+        parts = [row.part for row in b.select("part").distinct().collect()]  # ID_PARTS at most
+        mine = stored.where((F.col("batch") != F.lit(int(batch_id))) & F.col("part").isin(parts)) \
+            .join(b.select("event_id"), "event_id", "left_semi")
         order = F.struct("ms", "seq")
         best = mine.groupBy("event_id").agg(F.min_by(F.struct("ms", "seq", "user_id", "day", "steps", "active_s"),
                                                      order).alias("r"))
