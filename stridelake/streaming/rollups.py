@@ -175,18 +175,22 @@ class DailyCap:
                     .select(*[F.col(c) for c in batch.columns]).withColumn("_new", F.lit(False))
                 both = stored.unionByName(rows)
             kept = daily_cap(first_delivery(both, self.record_key), self.ts_col, self.n, self.keys)
-            kept.where("_new").drop("_new", "arrival_rank").write.mode("overwrite").partitionBy("day") \
+            # Dealt out by day, or every task would write a file for every day.
+            kept.where("_new").drop("_new", "arrival_rank").hint("rebalance", "day").write.mode("overwrite").partitionBy("day") \
                 .parquet(os.path.join(self.location, f"batch={int(batch_id):012d}"))
         finally:
             batch.unpersist()
 
 
 def read_daily_cap(spark: SparkSession, location: str, ts_col: str = "log_ts", n: int = 3,
-                   keys: tuple[str, ...] = ("user_id",), record_key: str = "log_id") -> DataFrame:
-    """The capped table: the cap applied over every kept row."""
+                   keys: tuple[str, ...] = ("user_id",), record_key: str = "log_id",
+                   schema: T.StructType | None = None) -> DataFrame:
+    """The capped table: the cap applied over every kept row. With the log's ``schema``
+    it can be read, empty, before the first row is kept."""
     from stridelake.functions.ids import first_delivery
     from stridelake.operators.daily import daily_cap
-    stored = spark.read.parquet(location).drop("batch", "day")
+    stored = snapshots.read_if_written(spark, location) if schema else spark.read.parquet(location)
+    stored = spark.createDataFrame([], schema) if stored is None else stored.drop("batch", "day")
     return daily_cap(first_delivery(stored, record_key), ts_col, n, keys)
 
 

@@ -114,6 +114,28 @@ def test_daily_meal_cap_stream_equals_batch(spark, scratch_dir):
     assert sorted(got.select(*cols).collect()) == sorted(want.collect())
 
 
+@pytest.fixture()
+def stored_in_folders(spark, scratch_dir):
+    """The odd tables, each as a folder of three files."""
+    for name in ("fitness_events", "feedback_events", "sleep_sessions", "nutrition_logs", "stream_log"):
+        Tables(spark, odd_dir()).get(name).repartition(3).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+    return scratch_dir
+
+
+def _same_from_folders(spark, folders, job):
+    got, want = job(spark, folders), job(spark, odd_dir())
+    assert want.count() > 0 and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_daily_meal_cap_stream_reads_a_folder_of_files(spark, stored_in_folders):
+    _same_from_folders(spark, stored_in_folders, ingest_jobs.run_daily_meal_cap_stream)
+
+
+def test_daily_meal_cap_stream_of_no_rows(spark, scratch_dir):
+    Tables(spark, odd_dir()).nutrition_logs.limit(0).write.parquet(os.path.join(scratch_dir, "nutrition_logs.parquet"))
+    assert ingest_jobs.run_daily_meal_cap_stream(spark, scratch_dir).count() == 0
+
+
 def test_slot_time_and_merge_streams(spark):
     from stridelake.functions.metrics import slot_time
     from stridelake.sources.envelopes import merge_streams
