@@ -98,7 +98,7 @@ class DailyStepDeltas:
             deltas = deltas.where(F.col("day").isNotNull()).groupBy("user_id", "day").agg(
                 F.sum("steps").alias("steps"), F.sum("workouts").alias("workouts"),
                 F.sum("active_s").alias("active_s"))
-            deltas.write.mode("overwrite").partitionBy("day") \
+            deltas.hint("rebalance", "day").write.mode("overwrite").partitionBy("day") \
                 .parquet(os.path.join(self.location, "deltas", f"batch={int(batch_id):012d}"))
             improved.unpersist()
         finally:
@@ -120,7 +120,9 @@ class DailyStepDeltas:
 
 def read_daily_totals(spark: SparkSession, location: str) -> DataFrame:
     """Current totals: the delta log summed per (user, day); days left with no event drop out."""
-    deltas = spark.read.parquet(os.path.join(location, "deltas"))
+    deltas = snapshots.read_if_written(spark, os.path.join(location, "deltas"))
+    if deltas is None:
+        return spark.createDataFrame([], DAILY_SCHEMA)
     totals = deltas.groupBy("user_id", "day").agg(
         F.sum("steps").cast("bigint").alias("steps"), F.sum("workouts").cast("bigint").alias("workouts"),
         F.sum("active_s").cast("bigint").alias("active_s"))

@@ -131,6 +131,16 @@ def test_daily_meal_cap_stream_reads_a_folder_of_files(spark, stored_in_folders)
     _same_from_folders(spark, stored_in_folders, ingest_jobs.run_daily_meal_cap_stream)
 
 
+@pytest.mark.parametrize("job", [ingest_jobs.run_daily_steps_stream, ingest_jobs.run_feature_stream, ingest_jobs.run_ingest_all_streams])
+def test_streams_read_folders_of_files(spark, stored_in_folders, job):
+    _same_from_folders(spark, stored_in_folders, job)
+
+
+def test_daily_steps_stream_of_no_rows(spark, scratch_dir):
+    Tables(spark, odd_dir()).fitness_events.limit(0).write.parquet(os.path.join(scratch_dir, "fitness_events.parquet"))
+    assert ingest_jobs.run_daily_steps_stream(spark, scratch_dir).count() == 0
+
+
 def test_daily_meal_cap_stream_of_no_rows(spark, scratch_dir):
     Tables(spark, odd_dir()).nutrition_logs.limit(0).write.parquet(os.path.join(scratch_dir, "nutrition_logs.parquet"))
     assert ingest_jobs.run_daily_meal_cap_stream(spark, scratch_dir).count() == 0
