@@ -10,9 +10,10 @@ those that ``replaced`` names can go once no reader is using them.
 
 from __future__ import annotations
 
+import itertools
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.session import use_utc
@@ -25,6 +26,11 @@ def _beside(location: str, name: str) -> str:
     return f"{location.rstrip('/')}-{name}"
 
 
+def _folder_value(column: str) -> Column:
+    """A partition's value as its folder's name has it."""
+    return F.coalesce(F.col(column).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+
+
 def live_files(spark: SparkSession, location: str, by: str) -> DataFrame:
     """``path, length, merged`` and the partition's value (as text) of every file that readers see.
 
@@ -79,21 +85,21 @@ def compact(spark: SparkSession, location: str, by: str, target_bytes: int = TAR
     sizes = present.groupBy(by).agg(F.ceil(F.sum("length") / target_bytes).alias("pieces"), F.count("*").alias("files_before"),
                                     F.bool_and("merged").alias("done")).collect()  # one row per partition
     before = spark.createDataFrame([tuple(row) for row in sizes], f"{by} string, pieces long, files_before long, done boolean")
-    due = before.where("files_before > pieces and not done").select(by, "pieces")
-    files = present.join(due, by).select("path", "merged", by, "pieces").collect()  # names only, as Spark's own listing holds them
+    due = [row for row in sizes if row.files_before > row.pieces and not row.done]
+    firsts = itertools.accumulate((row.pieces for row in due), initial=0)
+    tasks = spark.createDataFrame([(row[by], row.pieces, first) for row, first in zip(due, firsts)], "_value string, _pieces long, _first long")
+    files = present.join(tasks, F.col(by) == F.col("_value")).select("path", "merged").collect()  # names only, as Spark's own listing holds them
     if files:
-        run, by_pieces = uuid.uuid4().hex, {}
-        for row in files:
-            by_pieces.setdefault(row.pieces, []).append(row)
-        for pieces, some in by_pieces.items():
-            rows = read_files(spark, location, some)
-            tasks = len({row[by] for row in some})
-            # Pieces of one partition always go to different tasks, or they would end in one file.
-            task = F.pmod(F.xxhash64(by), F.lit(tasks)) * pieces + F.pmod(F.xxhash64(*[c for c in rows.columns if c != by]), F.lit(pieces))
-            rows.repartitionById(tasks * pieces, task.cast("int")).write.mode("append").partitionBy(by).parquet(f"{_beside(location, 'merged')}/run={run}")
+        run, total = uuid.uuid4().hex, sum(row.pieces for row in due)
+        rows = read_files(spark, location, files)
+        # Every piece of every partition has a task of its own. A value that reads back unlike its folder's name goes by its hash.
+        piece = F.pmod(F.xxhash64(*[c for c in rows.columns if c != by]), F.col("_pieces"))
+        task = F.coalesce(F.col("_first") + piece, F.pmod(F.xxhash64(by), F.lit(total)))
+        (rows.join(F.broadcast(tasks), _folder_value(by) == F.col("_value"), "left")
+         .repartitionById(total, task.cast("int")).select(*rows.columns)
+         .write.partitionBy(by).parquet(f"{_beside(location, 'merged')}/run={run}"))
         publish(spark, location, run, [row.path for row in files])
     after = live_files(spark, location, by).groupBy(by).agg(F.count("*").alias("files_after"))
     rows = read_compacted(spark, location, by).groupBy(F.col(by).alias("value")).agg(F.count("*").alias("rows"))
-    name = F.coalesce(F.col("value").cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
-    return (rows.join(before.join(after, by), name == F.col(by))
+    return (rows.join(before.join(after, by), _folder_value("value") == F.col(by))
             .select(F.col("value").alias(by), "rows", "files_before", "files_after"))

@@ -58,3 +58,24 @@ def test_a_large_partition_keeps_several_files(spark, table):
     size = compaction.live_files(spark, table, "day").groupBy("day").sum("length").agg(F.max("sum(length)")).first()[0]
     got = compaction.compact(spark, table, "day", target_bytes=size // 2).collect()
     assert all(1 < r.files_after < r.files_before for r in got)
+
+
+def test_every_partition_is_merged_by_a_task_of_its_own(spark, scratch_dir):
+    """Made-up rows on 24 days, in two appends."""
+    location = os.path.join(scratch_dir, "events")
+    rows = spark.range(240).select("id", F.make_date(F.lit(2026), F.lit(3), (F.col("id") % 24 + 1).cast("int")).alias("day"))
+    for _ in range(2):
+        rows.coalesce(1).write.mode("append").partitionBy("day").parquet(location)
+    assert {tuple(r)[1:] for r in compaction.compact(spark, location, "day").collect()} == {(20, 2, 1)}
+    files = compaction.live_files(spark, location, "day").collect()
+    assert len({os.path.basename(r.path).split("-")[1] for r in files}) == len(files) == 24
+
+
+def test_values_that_read_back_unlike_their_folders_are_kept(spark, scratch_dir):
+    """Made-up rows whose partition folders are named 01 and 02, which Spark reads as 1 and 2."""
+    location = os.path.join(scratch_dir, "events")
+    for _ in range(2):
+        spark.range(10).select("id", F.lpad(F.col("id") % 2 + 1, 2, "0").alias("day")).coalesce(1).write.mode("append").partitionBy("day").parquet(location)
+    before = content(spark.read.parquet(location))
+    compaction.compact(spark, location, "day")
+    assert content(compaction.read_compacted(spark, location, "day")) == before
